@@ -68,9 +68,12 @@ def ranked_titles(dictionary: DataFrame) -> list[str]:
     return [r["title"] for r in dictionary.orderBy("priority").select("title").collect()]
 
 
-def _tag_with_array(posts: DataFrame, titles: list[str], text_col: str) -> DataFrame:
+def _tag_with_array(posts: DataFrame, titles: list[str], text_col: str,
+                    keep_untagged: bool) -> DataFrame:
     text = F.col(text_col)
     hits = F.filter(F.array(*[F.lit(t) for t in titles]), lambda t: text.contains(t))
+    if keep_untagged:
+        return posts.withColumn("title", F.get(hits, 0))
     # explode(slice(..., 1, 1)) tags and drops untagged posts in one evaluation.
     return posts.select("*", F.explode(F.slice(hits, 1, 1)).alias("title"))
 
@@ -90,7 +93,8 @@ def best_title_per_text(texts: list, automaton, titles: list[str]) -> list:
     return out
 
 
-def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str) -> DataFrame:
+def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
+                        keep_untagged: bool) -> DataFrame:
     spark = posts.sparkSession
     shipped = spark.sparkContext.broadcast(titles)
     schema = T.StructType(posts.schema.fields + [T.StructField("title", T.StringType())])
@@ -108,7 +112,8 @@ def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str) -> D
             found = best_title_per_text(batch.column(text_col).to_pylist(), automaton, ranked)
             yield batch.append_column("title", pa.array(found, pa.string()))
 
-    return posts.mapInArrow(tag_batches, schema).where(F.col("title").isNotNull())
+    tagged = posts.mapInArrow(tag_batches, schema)
+    return tagged if keep_untagged else tagged.where(F.col("title").isNotNull())
 
 
 def _char_grams(text: Column, length: int) -> Column:
@@ -117,7 +122,8 @@ def _char_grams(text: Column, length: int) -> Column:
                   F.transform(starts, lambda i: F.substring(text, i, F.lit(length))))
 
 
-def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str) -> DataFrame:
+def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str,
+                    keep_untagged: bool) -> DataFrame:
     keyed = posts.withColumn("_row", F.monotonically_increasing_id())
     keys = (dictionary
             .withColumn("_glen", F.least(F.char_length("title"), F.lit(GRAM)))
@@ -133,32 +139,35 @@ def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str) -> D
             .where(F.col("_text").contains(F.col("title")))
             .groupBy("_row")
             .agg(F.min(F.struct("priority", "title")).getField("title").alias("title")))
-    return keyed.join(best, "_row").drop("_row")
+    return keyed.join(best, "_row", "left" if keep_untagged else "inner").drop("_row")
 
 
 def tag_mentions(posts: DataFrame, dictionary: DataFrame, text_col: str = "text",
-                 plan: str = "auto") -> DataFrame:
+                 plan: str = "auto", keep_untagged: bool = False) -> DataFrame:
     """Posts whose text contains a dictionary title, with the best-ranked one.
 
     The match is an exact, case-sensitive substring test with no word
     boundary; null text matches nothing.  Repeated posts stay repeated.
+    With ``keep_untagged`` every post is kept and ``title`` is null where
+    no title matched.
     """
     if plan == "grams":
-        return _tag_with_grams(posts, dictionary, text_col)
+        return _tag_with_grams(posts, dictionary, text_col, keep_untagged)
     n_titles, n_bytes = dictionary_size(dictionary)
     if plan == "auto":
         if n_titles > MAX_SHIPPED_TITLES or n_bytes > MAX_SHIPPED_BYTES:
-            return _tag_with_grams(posts, dictionary, text_col)
+            return _tag_with_grams(posts, dictionary, text_col, keep_untagged)
         plan = "array" if n_titles <= ARRAY_PLAN_MAX_TITLES or not _has_automaton() else "automaton"
     if n_titles == 0:
-        return posts.where(F.lit(False)).withColumn("title", F.lit(None).cast("string"))
+        untagged = posts.withColumn("title", F.lit(None).cast("string"))
+        return untagged if keep_untagged else untagged.where(F.lit(False))
     if n_titles > MAX_SHIPPED_TITLES or n_bytes > MAX_SHIPPED_BYTES:
         raise ValueError(f"dictionary of {n_titles} titles is too large to ship; use plan='grams'")
     titles = ranked_titles(dictionary)
     if plan == "array":
-        return _tag_with_array(posts, titles, text_col)
+        return _tag_with_array(posts, titles, text_col, keep_untagged)
     if plan == "automaton":
-        return _tag_with_automaton(posts, titles, text_col)
+        return _tag_with_automaton(posts, titles, text_col, keep_untagged)
     raise ValueError(f"unknown tagging plan {plan!r}")
 
 

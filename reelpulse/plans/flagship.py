@@ -35,13 +35,14 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_posts(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
-                 plan: str = "auto") -> DataFrame:
+                 plan: str = "auto", keep_untagged: bool = False) -> DataFrame:
     """Posts naming a catalog title, with that title; only ``columns`` are read."""
     cols = columns or ["id", "created_at", "text"]
     if "text" not in cols:
         cols = cols + ["text"]
     posts = load(spark, data_dir, "posts").select(*cols)
-    return men.tag_mentions(posts, dictionary(spark, data_dir), plan=plan)
+    return men.tag_mentions(posts, dictionary(spark, data_dir), plan=plan,
+                            keep_untagged=keep_untagged)
 
 
 def daily_counts(spark: SparkSession, data_dir: str, plan: str = "auto") -> DataFrame:
