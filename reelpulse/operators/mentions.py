@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions.dates import post_day
+from reelpulse.session import ship_package
 
 # Dictionaries up to this many titles and bytes may be shipped to tasks.
 MAX_SHIPPED_TITLES = 200_000
@@ -96,6 +97,7 @@ def best_title_per_text(texts: list, automaton, titles: list[str]) -> list:
 def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
                         keep_untagged: bool) -> DataFrame:
     spark = posts.sparkSession
+    ship_package(spark)
     shipped = spark.sparkContext.broadcast(titles)
     schema = T.StructType(posts.schema.fields + [T.StructField("title", T.StringType())])
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from reelpulse.functions import cleaning as cl
 from reelpulse.functions.html import PAGE_PARTS, parts_batches
+from reelpulse.session import ship_package
 
 # URL forms of the page store.
 SITE = "https://boxoffice.example/movies/"
@@ -63,6 +64,7 @@ def parts(pages: DataFrame, with_clean: bool = False) -> DataFrame:
 
     Output keeps every input column except ``html``.
     """
+    ship_package(pages.sparkSession)
     keep = [c for c in pages.columns if c not in ("html",)]
     parsed = pages.select("page_id", "html", "kind").mapInArrow(
         lambda it: parts_batches(it, "kind", with_clean), PAGE_PARTS)

@@ -83,29 +83,52 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SERVING).parquet(path).select(*SERVING_COLUMNS)
 
 
-def upsert(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
+def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
+                 partition_cols: list[str], staging: str, replace: DataFrame | None = None,
+                 cluster=None) -> None:
+    """Merge ``rows`` into the Parquet table at ``path``, partitioned by
+    ``partition_cols``: new rows replace old rows with the same ``keys``.
+
+    With ``replace`` (a DataFrame of partition-column values or other
+    columns of ``rows``), every old row matching it is dropped first, so
+    recomputed slices are replaced whole even where rows disappeared.
+    Only touched partitions are rewritten; ``staging`` must be a fresh folder.
+    """
+    schema = rows.schema
+    # Materialise the new rows once: they feed several steps below.
+    rows.write.mode("overwrite").parquet(f"{staging}/new")
+    new = spark.read.schema(schema).parquet(f"{staging}/new")
+    touched = new.select(*partition_cols).distinct()
+    if replace is not None:
+        touched = touched.unionByName(replace.select(*partition_cols)).distinct()
+    if table_exists(spark, path):
+        old = (spark.read.schema(schema).parquet(path).select(*schema.names)
+               .join(touched, partition_cols, "left_semi")
+               .join(new.select(*keys), keys, "left_anti"))
+        if replace is not None:
+            old = old.join(replace, replace.columns, "left_anti")
+        merged = new.unionByName(old)
+    else:
+        merged = new
+    merged.write.mode("overwrite").parquet(f"{staging}/merged")
+    staged = spark.read.schema(schema).parquet(f"{staging}/merged").select(*schema.names)
+    (cluster(staged) if cluster else staged).write \
+        .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_cols).parquet(path)
+
+
+def upsert(spark: SparkSession, rows: DataFrame, path: str, staging: str,
+           replace_days: DataFrame | None = None) -> None:
     """Merge ``rows`` into the serving table at ``path`` by key.
 
     New rows replace old ones with the same key; old rows of other keys stay
     as they are; nothing is added up, so running it twice changes nothing.
-    ``staging`` must be a fresh folder used by this run only.
+    With ``replace_days`` (year, month, day rows), old rows of those days
+    are dropped first.  ``staging`` must be a fresh folder of this run.
     """
     ensure_table(spark, path)
-    # Materialise the new rows once: they feed three steps below.
-    rows.select(*SERVING_COLUMNS).write.mode("overwrite").parquet(f"{staging}/new")
-    new = spark.read.schema(SERVING).parquet(f"{staging}/new").select(*SERVING_COLUMNS)
-    touched = new.select(*PARTITION_COLUMNS).distinct()
-    old = (read_serving(spark, path)
-           .join(touched, PARTITION_COLUMNS, "left_semi")
-           .join(new.select(*SERVING_KEY), SERVING_KEY, "left_anti"))
-    merged = new.unionByName(old)
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    staged = spark.read.schema(SERVING).parquet(f"{staging}/merged").select(*SERVING_COLUMNS)
-    (cluster_series(staged).write
-     .mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS)
-     .parquet(path))
+    merge_by_key(spark, rows.select(*SERVING_COLUMNS), path, SERVING_KEY, PARTITION_COLUMNS,
+                 staging, replace=replace_days, cluster=cluster_series)
 
 
 def title_series(serving: DataFrame, title: str, first_day: str, last_day: str) -> DataFrame:

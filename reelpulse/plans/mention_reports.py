@@ -153,3 +153,13 @@ def retweet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'retweet_table')}/retweets"
     pst.cluster_retweets(rows).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def catalog_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles entering and leaving each feed between consecutive snapshot days."""
+    return cat.catalog_churn(fl.catalog_elements(spark, data_dir))
+
+
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, titles the now-playing and upcoming feeds share."""
+    return cat.feed_overlap(fl.catalog_elements(spark, data_dir))

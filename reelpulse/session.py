@@ -66,7 +66,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in Python workers (like ``--py-files``)."""
+    """Make this library importable in Python workers (like ``--py-files``).
+
+    Called before every step that runs Python on executors; does nothing
+    after the first call in a session.
+    """
     import os
     import shutil
     import tempfile

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.schemas import SNAPSHOT_ELEMENT
+from reelpulse.session import ship_package
 
 ELEMENTS = T.ArrayType(SNAPSHOT_ELEMENT)
 KEYED_ELEMENTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
@@ -60,6 +61,7 @@ def split_arrays(lines: pd.Series) -> pd.Series:
 
 def _arrays(lines: DataFrame) -> DataFrame:
     """One row per line with its array texts (null when the line is unparsable)."""
+    ship_package(lines.sparkSession)
     return lines.withColumn("_arrays", split_arrays(F.col("value")))
 
 
