@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import importlib.util
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,23 +120,34 @@ def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
     return tagged if keep_untagged else tagged.where(F.col("title").isNotNull())
 
 
-def _char_grams(text: Column, length: int) -> Column:
-    starts = F.sequence(F.lit(1), F.char_length(text) - F.lit(length - 1))
-    return F.when(F.char_length(text) >= length,
-                  F.transform(starts, lambda i: F.substring(text, i, F.lit(length))))
+def leading_gram_lengths(dictionary: DataFrame) -> list[int]:
+    """Distinct key lengths of the titles: min(title length, GRAM)."""
+    lengths = dictionary.select(F.least(F.char_length("title"), F.lit(GRAM)).alias("n")).distinct()
+    return sorted(r["n"] for r in lengths.collect())
+
+
+def distinct_grams(text: str | None, lengths: list[int]) -> list[str]:
+    """Every distinct substring of ``text`` with one of the given lengths."""
+    if not text:
+        return []
+    return list({text[i:i + n] for n in lengths for i in range(len(text) - n + 1)})
 
 
 def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str,
                     keep_untagged: bool) -> DataFrame:
+    ship_package(posts.sparkSession)
+    lengths = leading_gram_lengths(dictionary)
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def grams_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: distinct_grams(t, lengths))
+
     keyed = posts.withColumn("_row", F.monotonically_increasing_id())
     keys = (dictionary
             .withColumn("_glen", F.least(F.char_length("title"), F.lit(GRAM)))
             .withColumn("_gram", F.expr("substring(title, 1, _glen)")))
     text = F.col(text_col)
-    grams = F.array_distinct(F.flatten(F.array(
-        *[F.coalesce(_char_grams(text, n), F.array().cast("array<string>"))
-          for n in range(1, GRAM + 1)])))
-    post_grams = keyed.select("_row", F.explode(grams).alias("_gram"))
+    post_grams = keyed.select("_row", F.explode(grams_of(text)).alias("_gram"))
     candidates = post_grams.join(keys.select("_gram", "priority", "title"), "_gram")
     texts = keyed.select("_row", text.alias("_text"))
     best = (candidates.join(texts, "_row")
