@@ -20,17 +20,17 @@ from reelpulse.sources.tables import load
 
 # Post columns by name, flattening the author fields the reports use.
 POST_FIELDS = {
-    "id": F.col("id"),
-    "created_at": F.col("created_at"),
-    "text": F.col("text"),
-    "lang": F.col("lang"),
-    "favorite_count": F.col("favorite_count"),
-    "retweet_count": F.col("retweet_count"),
-    "retweeted_status_id": F.col("retweeted_status_id"),
-    "urls": F.col("urls"),
-    "user_id": F.col("user.id"),
-    "screen_name": F.col("user.screen_name"),
-    "followers_count": F.col("user.followers_count"),
+    "id": "id",
+    "created_at": "created_at",
+    "text": "text",
+    "lang": "lang",
+    "favorite_count": "favorite_count",
+    "retweet_count": "retweet_count",
+    "retweeted_status_id": "retweeted_status_id",
+    "urls": "urls",
+    "user_id": "user.id",
+    "screen_name": "user.screen_name",
+    "followers_count": "user.followers_count",
 }
 
 
@@ -38,7 +38,7 @@ def tagged(spark: SparkSession, data_dir: str, fields: list[str],
            keep_untagged: bool = False) -> DataFrame:
     """Tagged posts with the named fields (text always included)."""
     names = list(dict.fromkeys(fields + ["text"]))
-    posts = load(spark, data_dir, "posts").select(*[POST_FIELDS[n].alias(n) for n in names])
+    posts = load(spark, data_dir, "posts").select(*[F.col(POST_FIELDS[n]).alias(n) for n in names])
     return men.tag_mentions(posts, fl.dictionary(spark, data_dir), keep_untagged=keep_untagged)
 
 

@@ -40,7 +40,8 @@ def post_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     split = pst.split_post_times(load(spark, data_dir, "posts").select("id", "created_at"))
     (split.withColumn("accepted", F.col("reason").isNull())
      .write.partitionBy("accepted").mode("overwrite").parquet(work))
-    return (spark.read.parquet(f"{work}/accepted=false")
+    return (spark.read.schema("id BIGINT, created_at STRING, reason STRING, accepted BOOLEAN")
+            .parquet(work).where(~F.col("accepted"))
             .select("id", "created_at", "reason"))
 
 
