@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Texts that stand for a missing value (compared in upper case).
 NULL_MARKERS = ("N/A", "-")
 # Characters removed before reading money: $ , + = : ( ) | and no-break space.
-MONEY_NOISE = "$,+=:()| "
+MONEY_NOISE = "$,+=:()|\u00a0"
 # Characters removed before reading weekly chart money: $ and commas.
 CHART_MONEY_NOISE = "$,"
 # Characters removed before reading integers and percentages.

@@ -28,7 +28,7 @@ LISTING_UNWRAP = {"b", "i", "u", "nobr", "font"}
 DETAIL_REMOVE = {"script", "img", "br"}
 DETAIL_REMOVE_IDS = {("div", "hp_banner"), ("ul", "leftnav")}
 # Characters dropped from lifetime-gross cells: $ , + = : ( ) and no-break space.
-LIFETIME_STRIP = re.compile("[$,+=:() ]")
+LIFETIME_STRIP = re.compile("[$,+=:()\u00a0]")
 
 
 class Element:
@@ -301,15 +301,29 @@ def page_parts(page_id: int, html: str, kind: str, with_clean: bool = False) ->
     return out
 
 
-def parts_batches(batches, kind_col: str, with_clean: bool):
-    """``mapInArrow`` body: Arrow batches of pages in, page structures out."""
+def parts_schema(passed: T.StructType) -> T.StructType:
+    """Output of :func:`parts_batches`: the passed-through columns, then the parts."""
+    return T.StructType(list(passed.fields)
+                        + [f for f in PAGE_PARTS.fields if f.name != "page_id"])
+
+
+def parts_batches(batches, kind_col: str, with_clean: bool, passed: T.StructType):
+    """``mapInArrow`` body: Arrow batches of pages in, page structures out.
+
+    Columns named in ``passed`` are carried through unchanged, so callers
+    never have to join the structures back to the page rows.
+    """
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    schema = to_arrow_schema(PAGE_PARTS)
+    schema = to_arrow_schema(parts_schema(passed))
+    part_names = [f.name for f in PAGE_PARTS.fields if f.name != "page_id"]
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
         kinds = batch.column(kind_col).to_pylist()
         rows = [page_parts(i, h, k, with_clean) for i, h, k in zip(ids, htmls, kinds)]
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        parts = pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(PAGE_PARTS))
+        columns = [batch.column(f.name) for f in passed.fields]
+        columns += [parts.column(name) for name in part_names]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelpulse.functions import cleaning as cl
-from reelpulse.functions.html import PAGE_PARTS, parts_batches
+from reelpulse.functions.html import PAGE_PARTS, parts_batches, parts_schema
 from reelpulse.session import ship_package
 
 # URL forms of the page store.
@@ -53,10 +53,15 @@ def ok_pages(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def latest_per_url(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each URL (ties by the larger page id)."""
-    latest = F.max_by(F.struct("page_id", "html", "kind"), F.struct("fetched_at", "page_id"))
-    return (pages.groupBy("url").agg(latest.alias("_p"))
-            .select("url", "_p.page_id", "_p.html", "_p.kind"))
+    """The latest fetch of each URL (ties by the larger page id).
+
+    The choice is made on ids alone; page bodies are then kept with a semi
+    join, so HTML never goes through the aggregate.
+    """
+    latest = (pages.groupBy("url")
+              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+              .select("page_id"))
+    return pages.join(latest, "page_id", "left_semi")
 
 
 def parts(pages: DataFrame, with_clean: bool = False) -> DataFrame:
@@ -65,10 +70,9 @@ def parts(pages: DataFrame, with_clean: bool = False) -> DataFrame:
     Output keeps every input column except ``html``.
     """
     ship_package(pages.sparkSession)
-    keep = [c for c in pages.columns if c not in ("html",)]
-    parsed = pages.select("page_id", "html", "kind").mapInArrow(
-        lambda it: parts_batches(it, "kind", with_clean), PAGE_PARTS)
-    return pages.select(*keep).join(parsed, "page_id")
+    passed = T.StructType([f for f in pages.schema.fields if f.name != "html"])
+    return pages.mapInArrow(lambda it: parts_batches(it, "kind", with_clean, passed),
+                            parts_schema(passed))
 
 
 def page_titles(summary_and_weekly: DataFrame) -> DataFrame:

@@ -54,11 +54,15 @@ def split_arrays_text(text: str | None) -> list[str] | None:
     return out or None
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def split_arrays(lines: pd.Series) -> pd.Series:
+def _split_arrays(lines: pd.Series) -> pd.Series:
     return lines.map(split_arrays_text)
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once:
+# otherwise filters inferred from the explode that follows re-run it.
+split_arrays = F.pandas_udf(_split_arrays, T.ArrayType(T.StringType())).asNondeterministic()
+
+
 def _arrays(lines: DataFrame) -> DataFrame:
     """One row per line with its array texts (null when the line is unparsable)."""
     ship_package(lines.sparkSession)
@@ -72,9 +76,8 @@ def parsed_arrays(lines: DataFrame) -> DataFrame:
     element carries a ``date`` key).
     """
     keep = [c for c in lines.columns if c != "value"]
-    exploded = (_arrays(lines)
-                .where(F.col("_arrays").isNotNull())
-                .select(*keep, F.posexplode("_arrays").alias("array_no", "_text")))
+    # posexplode of a null array (an unparsable line) yields no rows.
+    exploded = _arrays(lines).select(*keep, F.posexplode("_arrays").alias("array_no", "_text"))
     keyed = F.from_json("_text", KEYED_ELEMENTS)
     return (exploded
             .withColumn("elements", F.from_json("_text", ELEMENTS))
