@@ -25,7 +25,7 @@ def drain_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
                            "catalog_snapshots")
     st.drain_snapshots(lines, f"{work}/history", f"{work}/cache", f"{work}/checkpoint")
     return (spark.read.schema("snapshot_id BIGINT, feed STRING, value STRING")
-            .json(f"{work}/cache"))
+            .json(f"{work}/cache").select("snapshot_id", "feed", "value"))
 
 
 def stream_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,24 @@ SNAPSHOT_FILE_BYTES = 15_000
 # Messages per micro-batch when reading a topic.
 MESSAGES_PER_BATCH = 1000
 # Replays arrive shortly after the original delivery; duplicates are
-# recognised for this long after a message was first seen.
+# recognised for this long (of ingest time) after a message was first seen.
 REPLAY_WINDOW = "2 days"
 
 
+def drop_replays(messages: DataFrame) -> DataFrame:
+    """Keep the first delivery of each (topic_partition, msg_offset).
+
+    The de-duplication state is bounded by watermarking on *ingest* time
+    (the micro-batch clock), not on ``received_at``: a message is never
+    dropped for arriving out of order, and a key is forgotten only after
+    ``REPLAY_WINDOW`` of processing time.
+    """
+    return (messages.withColumn("_ingested", F.current_timestamp())
+            .withWatermark("_ingested", REPLAY_WINDOW)
+            .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
+            .drop("_ingested"))
+
+
 def table_stream_path(data_dir: str, name: str) -> str:
     """Stream source path of a stored table: its folder, or a glob naming
     its single file (a file stream source needs a directory or a pattern)."""
@@ -93,14 +107,13 @@ def land_messages(messages: DataFrame, history: str, cache: str, checkpoint: str
                   processing_time: str | None = None) -> StreamingQuery:
     """Land every raw message once into a history and a cache folder.
 
-    Replayed deliveries (same partition and offset) are dropped by a
-    streaming de-duplication bounded by ``REPLAY_WINDOW`` of event time, so
-    its state does not grow with the archive.  Each micro-batch is flushed
-    whole; the checkpoint records the source offsets after each flush.
+    Replayed deliveries (same partition and offset) are dropped by
+    :func:`drop_replays`, whose state does not grow with the archive.  Each
+    micro-batch is flushed whole; the checkpoint records the source offsets
+    after each flush.
     """
-    deduped = (messages.withWatermark("received_at", REPLAY_WINDOW)
-               .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
-               .select("topic_partition", "msg_offset", "msg_id", "received_at", "value"))
+    deduped = drop_replays(messages).select("topic_partition", "msg_offset", "msg_id",
+                                            "received_at", "value")
     writer = (deduped.writeStream
               .foreachBatch(lambda df, bid: _land_twice(df, bid, [history, cache], "parquet",
                                                         target_bytes))
@@ -159,9 +172,7 @@ def message_kind_counts(messages: DataFrame, path: str, checkpoint: str) -> Stre
     counts are written under its own ``batch_id`` (idempotent), and readers
     add them up with :func:`read_kind_counts`.
     """
-    deduped = (messages.withWatermark("received_at", REPLAY_WINDOW)
-               .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"]))
-    kinds = msg.classify_messages(deduped).select("received_at", "kind")
+    kinds = msg.classify_messages(drop_replays(messages)).select("received_at", "kind")
     return (kinds.writeStream
             .foreachBatch(lambda df, bid: _kind_partials(df, bid, path))
             .option("checkpointLocation", checkpoint)
