@@ -265,3 +265,12 @@ def weeks_document(weekly: DataFrame, pages: DataFrame) -> DataFrame:
                     F.coalesce(F.transform("_rows", lambda r: r["_row"]),
                                F.array().cast(T.ArrayType(T.StructType(
                                    [weekly.schema[f] for f in fields])))).alias("weeks")))
+
+
+def typed_fact_map(summary_parts: DataFrame) -> DataFrame:
+    """Every raw fact of a summary page as a map keyed by snake-case names,
+    noise keys (totals, keys with a full stop) removed."""
+    facts = last_value_map(fact_entries())
+    kept = F.map_filter(facts, lambda k, v: ~noise_key(k))
+    return summary_parts.select("page_id", F.transform_keys(kept, lambda k, v: snake_case(k))
+                                .alias("facts"))

@@ -114,3 +114,23 @@ def status_lateness(messages: DataFrame) -> DataFrame:
 
 def no_line_break(value: Column) -> Column:
     return ~value.contains("\n") & ~value.contains("\r")
+
+
+def read_post_files(spark, path: str) -> DataFrame:
+    """Landed status files (JSON lines) with the declared status schema.
+
+    No inference pass; notices become rows with null status fields and
+    unparsable lines keep their text in ``corrupt_record``.
+    """
+    schema = T.StructType(STATUS_PAYLOAD.fields
+                          + [T.StructField("corrupt_record", T.StringType())])
+    return (spark.read.schema(schema)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "corrupt_record")
+            .json(path))
+
+
+def project_posts(posts: DataFrame) -> DataFrame:
+    """The status fields the jobs use, with the author's follower count flattened."""
+    return posts.select("created_at", "id", "text", "favorite_count", "retweet_count",
+                        F.col("user.followers_count").alias("followers_count"))

@@ -170,3 +170,23 @@ def quarantine_snapshots(lines: DataFrame) -> DataFrame:
 def element_order() -> list[str]:
     """The order in which catalog elements were written: time, feed, position."""
     return ["snapshot_ts", "feed", "pos"]
+
+
+def read_snapshot_files(spark, path: str) -> DataFrame:
+    """Landed snapshot lines (one JSON line per message, as the drain job
+    writes them) ready for :func:`stamp_snapshots`."""
+    return (spark.read.schema("snapshot_id BIGINT, feed STRING, value STRING").json(path)
+            .select("snapshot_id", "feed", "value"))
+
+
+def merge_feeds(*feeds: DataFrame) -> DataFrame:
+    """Both feeds as one table of lines (a film in both appears twice)."""
+    out = feeds[0]
+    for other in feeds[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
+def sentinel_rows(elements: DataFrame) -> DataFrame:
+    """The sentinel elements of :func:`read_snapshots` output: one per array."""
+    return elements.where(F.col("date").isNotNull())

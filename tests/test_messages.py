@@ -54,3 +54,12 @@ def test_read_posts(spark):
 def test_lateness(spark):
     rows = msg.status_lateness(messages_df(spark)).collect()
     assert [tuple(r) for r in rows] == [(1, 1)]
+
+
+def test_read_post_files(spark, tmp_path):
+    path = tmp_path / "statuses.json"
+    path.write_text("\n".join([PAYLOADS[0], PAYLOADS[1], PAYLOADS[6]]) + "\n")
+    rows = msg.read_post_files(spark, str(path)).collect()
+    assert rows[0].id == 7 and rows[0].corrupt_record is None
+    assert rows[1].id is None and rows[1].corrupt_record is None
+    assert rows[2].corrupt_record == PAYLOADS[6]

@@ -116,3 +116,9 @@ def test_cleaning_profiles():
     assert "<script" not in detail and "hp_banner" not in detail and "<b>" not in detail
     listing = h.serialize(h.cleaned(h.parse(LISTING), "listing"))
     assert "<a href" in listing and "<b>" not in listing
+
+
+def test_typed_fact_map(spark):
+    facts = pg.typed_fact_map(parts_of(spark, "summary")).where("page_id = 1").first().facts
+    assert facts["production_budget"] == "$200 million" and facts["worldwide"] == "2186772302"
+    assert all(" " not in k and k == k.lower() for k in facts)

@@ -73,3 +73,12 @@ def test_pack_then_read_round_trip(spark):
     stamped = snap.stamp_snapshots(packed.select(F.col("response_id").alias("snapshot_id"),
                                                  "feed", "value"))
     assert sorted(r.original_title for r in stamped.collect()) == ["A", "Zoë"]
+
+
+def test_landed_files_round_trip(spark, tmp_path):
+    original = lines(spark)
+    original.write.json(str(tmp_path / "landed"))
+    back = snap.read_snapshot_files(spark, str(tmp_path / "landed"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
+    both = snap.merge_feeds(back.where("feed = 'now_playing'"), back.where("feed = 'upcoming'"))
+    assert both.count() == original.count()
