@@ -96,6 +96,22 @@ def best_title_per_text(texts: list, automaton, titles: list[str]) -> list:
     return out
 
 
+def _matcher(ranked: list[str]):
+    """Best-title function for a batch of texts: Aho-Corasick when the module
+    is installed on this executor, else a plain scan in rank order."""
+    try:
+        import ahocorasick
+    except ImportError:
+        def scan(texts):
+            return [next((t for t in ranked if s and t in s), None) for s in texts]
+        return scan
+    automaton = ahocorasick.Automaton()
+    for rank, title in enumerate(ranked):
+        automaton.add_word(title, rank)
+    automaton.make_automaton()
+    return lambda texts: best_title_per_text(texts, automaton, ranked)
+
+
 def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
                         keep_untagged: bool) -> DataFrame:
     spark = posts.sparkSession
@@ -104,16 +120,12 @@ def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
     schema = T.StructType(posts.schema.fields + [T.StructField("title", T.StringType())])
 
     def tag_batches(batches):
-        import ahocorasick
         import pyarrow as pa
 
         ranked = shipped.value
-        automaton = ahocorasick.Automaton()
-        for rank, title in enumerate(ranked):
-            automaton.add_word(title, rank)
-        automaton.make_automaton()
+        matcher = _matcher(ranked)
         for batch in batches:
-            found = best_title_per_text(batch.column(text_col).to_pylist(), automaton, ranked)
+            found = matcher(batch.column(text_col).to_pylist())
             yield batch.append_column("title", pa.array(found, pa.string()))
 
     tagged = posts.mapInArrow(tag_batches, schema)

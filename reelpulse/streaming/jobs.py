@@ -234,16 +234,43 @@ def recompute_days(spark: SparkSession, archive: str, days: DataFrame, elements:
     srv.upsert(spark, rows, table, staging, replace_days=replace)
 
 
+def catch_up_catalog(spark: SparkSession, elements: DataFrame, dictionary: DataFrame,
+                     archive: str, table: str, work: str) -> None:
+    """Recompute days touched by snapshots that landed since the last run.
+
+    The snapshot ids already used are kept under ``work``; the earliest day
+    of any new accepted snapshot - a back-dated one included - and every
+    later day with landed posts are recomputed and replaced.
+    """
+    seen_path = f"{work}/catalog_seen"
+    current = elements.select("snapshot_id", "snapshot_day").distinct()
+    if srv.table_exists(spark, seen_path):
+        seen = spark.read.schema("snapshot_id BIGINT").parquet(seen_path)
+        new = current.join(seen, "snapshot_id", "left_anti")
+        first = new.agg(F.min("snapshot_day")).first()[0]
+        if first is not None and srv.table_exists(spark, archive):
+            days = (spark.read.parquet(archive).select("day")
+                    .where(F.col("day") >= F.lit(first)).distinct())
+            recompute_days(spark, archive, days, elements, dictionary, table,
+                           f"{work}/staging/catalog-{first}")
+    (current.select("snapshot_id").write.mode("overwrite")
+     .parquet(f"{seen_path}-next"))
+    spark.read.parquet(f"{seen_path}-next").write.mode("overwrite").parquet(seen_path)
+
+
 def refresh_daily(posts: DataFrame, lines: DataFrame, table: str, archive: str, work: str,
                   checkpoint: str) -> StreamingQuery:
     """Keep the serving table current from the post stream.
 
     ``lines`` (catalog snapshot lines) are read whole; the dictionary and
-    daily catalog readings derive from them once per run.
+    daily catalog readings derive from them once per run.  Snapshots new
+    since the previous run first trigger recomputation from their day on.
     """
+    spark = posts.sparkSession
     elements = snap.stamp_snapshots(lines.select("snapshot_id", "feed", "value"))
     elements = elements.checkpoint()
     dictionary = men.title_dictionary(elements).checkpoint()
+    catch_up_catalog(spark, elements, dictionary, archive, table, work)
     return (posts.writeStream
             .foreachBatch(lambda df, bid: _refresh_batch(df, bid, archive, elements,
                                                          dictionary, table, work))

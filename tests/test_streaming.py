@@ -110,3 +110,22 @@ def test_tag_on_stream_uses_same_plan(spark, data_dir):
     dictionary = fl.dictionary(spark, data_dir)
     stream = st.file_stream(spark, st.table_stream_path(data_dir, "posts"), "posts")
     assert men.tag_mentions(stream.select("text"), dictionary).isStreaming
+
+
+def test_back_dated_snapshot_recomputes_later_days(spark, data_dir, tmp_path):
+    posts = load(spark, data_dir, "posts")
+    lines = fl.catalog_lines(spark, data_dir)
+    source = str(tmp_path / "source")
+    write_chunks(spark, posts, source, 2, POSTS)
+    table, archive, work = str(tmp_path / "serving"), str(tmp_path / "archive"), str(tmp_path / "w")
+    # First run without the last tenth of the catalog lines (by snapshot id),
+    # second run with them all: the late lines must be folded in.
+    cut = lines.approxQuantile("snapshot_id", [0.9], 0.0)[0]
+    stream = st.file_stream(spark, f"{source}/chunk-*/*.parquet", "posts", max_files_per_trigger=1)
+    st.refresh_daily(stream, lines.where(F.col("snapshot_id") < cut), table, archive, work,
+                     str(tmp_path / "ckpt")).awaitTermination()
+    stream = st.file_stream(spark, f"{source}/chunk-*/*.parquet", "posts", max_files_per_trigger=1)
+    st.refresh_daily(stream, lines, table, archive, work, str(tmp_path / "ckpt")).awaitTermination()
+    ok, why = same_rows(rows_of(srv.read_serving(spark, table)),
+                        rows_of(fl.mentions_vs_success_rows(spark, data_dir)))
+    assert ok, why
