@@ -75,14 +75,16 @@ def parts(pages: DataFrame, with_clean: bool = False) -> DataFrame:
                             parts_schema(passed))
 
 
+def film_title(title: Column, kind: Column) -> Column:
+    """Page title without the site suffix of its page kind."""
+    return (F.when(kind == "weekly", F.regexp_replace(title, WEEKLY_SUFFIX + "$", ""))
+            .otherwise(F.regexp_replace(title, SUMMARY_SUFFIX + "$", "")))
+
+
 def page_titles(summary_and_weekly: DataFrame) -> DataFrame:
     """Film title of each page, entities decoded, site suffix removed."""
-    title = F.col("title")
-    stripped = (F.when(F.col("kind") == "weekly",
-                       F.regexp_replace(title, WEEKLY_SUFFIX + "$", ""))
-                .otherwise(F.regexp_replace(title, SUMMARY_SUFFIX + "$", "")))
-    return (summary_and_weekly.where(title.isNotNull())
-            .select("page_id", "kind", stripped.alias("title")))
+    return (summary_and_weekly.where(F.col("title").isNotNull())
+            .select("page_id", "kind", film_title(F.col("title"), F.col("kind")).alias("title")))
 
 
 def fact_entries() -> Column:
@@ -132,6 +134,8 @@ def typed_summaries(summary_parts: DataFrame) -> DataFrame:
     no_facts = F.col("facts").isNull()
     typed = summary_parts.withColumn("_facts", facts).select(
         "page_id",
+        url_title_id(F.col("url")).alias("title_id"),
+        film_title(F.col("title"), F.col("kind")).alias("title"),
         F.when(~no_facts, fact("Distributor")).alias("distributor"),
         F.when(~no_facts, fact("Genre")).alias("genre"),
         F.when(~no_facts, fact("MPAA Rating")).alias("mpaa_rating"),
@@ -145,9 +149,16 @@ def typed_summaries(summary_parts: DataFrame) -> DataFrame:
     return typed
 
 
-def weekly_rows(weekly_parts: DataFrame) -> DataFrame:
-    """Typed chart rows of weekly pages (one per data row of each table)."""
-    rows = weekly_parts.select("page_id", "url", F.explode("weeks").alias("_w"))
+def weekly_rows(weekly_parts: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Typed chart rows of weekly pages (one per data row of each table).
+
+    Rows also carry ``page_id`` and the page's film ``title``; with
+    ``keep_empty`` a page without chart rows keeps one row whose chart
+    fields (``week_number`` included) are all null.
+    """
+    explode = F.explode_outer if keep_empty else F.explode
+    rows = weekly_parts.select("page_id", "url", "title", "kind", explode("weeks").alias("_w"))
+
     def cell(i: int) -> Column:
         return cl.null_marker(F.get(F.col("_w.cells"), i))
 
@@ -162,7 +173,9 @@ def weekly_rows(weekly_parts: DataFrame) -> DataFrame:
         cl.clean_chart_money(cell(6)).alias("average_per_theatre"),
         cl.clean_chart_money(cell(7)).alias("gross_to_date"),
         cl.clean_int(cell(8)).alias("week_number"),
-        "page_id")
+        "page_id",
+        film_title(F.col("title"), F.col("kind")).alias("title"),
+        F.col("_w").isNotNull().alias("_has_row"))
 
 
 def title_links(listing_parts: DataFrame) -> DataFrame:
@@ -253,18 +266,19 @@ def sorted_json(df: DataFrame, columns: list[str]) -> Column:
                      {"ignoreNullFields": "false"})
 
 
-def weeks_document(weekly: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per weekly page: its title's rows as a week-ordered list (empty if none)."""
+def weeks_document(weekly: DataFrame) -> DataFrame:
+    """Per weekly page: its rows as a week-ordered list (empty if none).
+
+    ``weekly`` comes from :func:`weekly_rows` with ``keep_empty``; a page's
+    rows are bounded by its chart length, so gathering them is cheap.
+    """
     fields = sorted(c for c in WEEKLY_COLUMNS if c != "title_id")
-    per_title = (weekly.groupBy("page_id")
-                 .agg(F.array_sort(F.collect_list(F.struct(
-                     F.col("week").isNull().alias("_nullweek"), F.col("week").alias("_week"),
-                     F.struct(*fields).alias("_row")))).alias("_rows")))
-    return (pages.join(per_title, "page_id", "left")
-            .select(url_title_id(F.col("url")).alias("title_id"),
-                    F.coalesce(F.transform("_rows", lambda r: r["_row"]),
-                               F.array().cast(T.ArrayType(T.StructType(
-                                   [weekly.schema[f] for f in fields])))).alias("weeks")))
+    entry = F.when(F.col("_has_row"), F.struct(
+        F.col("week").isNull().alias("_nullweek"), F.col("week").alias("_week"),
+        F.struct(*fields).alias("_row")))
+    return (weekly.groupBy("page_id", "title_id")
+            .agg(F.array_sort(F.collect_list(entry)).alias("_rows"))
+            .select("title_id", F.transform("_rows", lambda r: r["_row"]).alias("weeks")))
 
 
 def typed_fact_map(summary_parts: DataFrame) -> DataFrame:

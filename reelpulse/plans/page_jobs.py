@@ -110,15 +110,12 @@ def clean_page_html(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_office_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed summary per indexed title, from its latest stored summary page."""
     index = title_index(spark, data_dir).select("title_id")
-    parts = detail_parts(spark, data_dir, "summary", latest=True) \
-        .withColumn("title_id", pg.url_title_id(F.col("url")))
-    indexed = parts.join(index, "title_id", "left_semi")
-    typed = pg.typed_summaries(indexed)
-    titles = pg.page_titles(indexed.select("page_id", "kind", "title"))
-    return (indexed.select("page_id", "title_id")
-            .join(titles.select("page_id", "title"), "page_id", "left")
-            .join(typed, "page_id")
-            .select(*pg.SUMMARY_COLUMNS))
+    latest = pg.latest_per_url(pg.ok_pages(_pages(spark, data_dir), "summary")
+                               .select("page_id", "url", "fetched_at", "html", "kind"))
+    indexed = latest.join(index.select(pg.summary_url(F.col("title_id")).alias("url")), "url",
+                          "left_semi")
+    # Only indexed titles' latest summary pages are parsed, each once.
+    return pg.typed_summaries(pg.parts(indexed)).select(*pg.SUMMARY_COLUMNS)
 
 
 def box_office_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +204,8 @@ def export_summaries_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_weekly_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per weekly page: its rows as a week-ordered list."""
-    parts = detail_parts(spark, data_dir, "weekly", latest=True)
-    weekly = pg.weekly_rows(parts)
-    docs = pg.weeks_document(weekly, parts.select("page_id", "url"))
+    weekly = pg.weekly_rows(detail_parts(spark, data_dir, "weekly", latest=True), keep_empty=True)
+    docs = pg.weeks_document(weekly)
     out = docs.select("title_id", F.size("weeks").cast("int").alias("n_weeks"),
                       F.to_json(F.struct("title_id", "weeks"),
                                 {"ignoreNullFields": "false"}).alias("doc"))
@@ -220,18 +216,15 @@ def export_weekly_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_vs_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly gross beside the posts naming the same film that week."""
-    parts = detail_parts(spark, data_dir, "weekly", latest=True)
-    names = (pg.page_titles(parts.select("page_id", "kind", "title"))
-             .select("page_id", F.regexp_replace("title", r" \(\d{4}\)$", "").alias("title")))
-    weekly = (pg.weekly_rows(parts).where(F.col("week").isNotNull())
-              .join(names, "page_id")
+    rows = pg.weekly_rows(detail_parts(spark, data_dir, "weekly", latest=True))
+    weekly = (rows.where(F.col("week").isNotNull() & F.col("title").isNotNull())
+              .withColumn("title", F.regexp_replace("title", r" \(\d{4}\)$", ""))
               .join(fl.dictionary(spark, data_dir).select("title"), "title", "left_semi"))
-    # Each weekly row spans seven days: expand to (title, day) and meet the
-    # daily counts on an equi-join instead of a range join.
-    days = weekly.select("title_id", "title", "week",
+    # Each weekly row spans seven days: expand to (title, day), meet the
+    # daily counts on an equi-join instead of a range join, and fold back.
+    days = weekly.select("title_id", "title", "week", "gross", "theaters",
                          F.explode(F.sequence("week", F.date_add("week", 6))).alias("day"))
-    mentions = (days.join(fl.daily_counts(spark, data_dir), ["title", "day"])
-                .groupBy("title_id", "week").agg(F.sum("mentions").alias("mentions")))
-    return (weekly.join(mentions, ["title_id", "week"], "left")
-            .select("title_id", "title", "week", "gross", "theaters",
-                    F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions")))
+    return (days.join(fl.daily_counts(spark, data_dir), ["title", "day"], "left")
+            .groupBy("title_id", "title", "week", "gross", "theaters")
+            .agg(F.coalesce(F.sum("mentions"), F.lit(0)).cast("long").alias("mentions"))
+            .select("title_id", "title", "week", "gross", "theaters", "mentions"))
