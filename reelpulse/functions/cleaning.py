@@ -19,6 +19,10 @@ CHART_MONEY_NOISE = "$,"
 # Characters removed before reading integers and percentages.
 INT_NOISE = "$,=:)|"
 PERCENT_NOISE = "%,()|"
+# Weekly chart cells: integers drop only thousands separators, percentages
+# only the percent sign.
+CHART_INT_NOISE = ","
+CHART_PERCENT_NOISE = "%"
 DECIMAL = r"^[+-]?\d+(\.\d+)?$"
 INTEGER = r"^[+-]?\d+$"
 # Week ranges are cut at an en dash or the C1 control U+0096.
@@ -71,18 +75,26 @@ def clean_runtime(value: Column) -> Column:
     return F.when((hours != "") | (minutes != ""), total)
 
 
-def clean_int(value: Column) -> Column:
+def clean_int(value: Column, noise: str = INT_NOISE) -> Column:
     """Signed integer after dropping thousands separators: ``+16`` -> 16."""
-    text = _strip(value, INT_NOISE)
+    text = _strip(value, noise)
     return F.when(text.rlike(INTEGER), text.try_cast("int"))
 
 
-def clean_percent(value: Column) -> Column:
+def clean_percent(value: Column, noise: str = PERCENT_NOISE) -> Column:
     """``+34.4%`` -> 0.344."""
-    number = _decimal(_strip(value, PERCENT_NOISE))
+    number = _decimal(_strip(value, noise))
     return number * F.lit(0.01)
 
 
+def clean_chart_int(value: Column) -> Column:
+    return clean_int(value, CHART_INT_NOISE)
+
+
+def clean_chart_percent(value: Column) -> Column:
+    return clean_percent(value, CHART_PERCENT_NOISE)
+
+
 def week_start(range_text: Column, year: Column) -> Column:
     """``Dec 26–Jan 1`` under the year label 1997 -> 1997-12-26."""
     start = F.trim(F.regexp_replace(range_text, RANGE_CUT, ""))

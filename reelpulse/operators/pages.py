@@ -165,14 +165,14 @@ def weekly_rows(weekly_parts: DataFrame, keep_empty: bool = False) -> DataFrame:
     return rows.select(
         url_title_id(F.col("url")).alias("title_id"),
         cl.week_start(F.col("_w.cells")[0], F.col("_w.year")).alias("week"),
-        cl.clean_int(cell(1)).alias("rank"),
+        cl.clean_chart_int(cell(1)).alias("rank"),
         cl.clean_chart_money(cell(2)).alias("gross"),
-        cl.clean_percent(cell(3)).alias("week_over_week_change"),
-        cl.clean_int(cell(4)).alias("theaters"),
-        cl.clean_int(cell(5)).alias("theatre_change"),
+        cl.clean_chart_percent(cell(3)).alias("week_over_week_change"),
+        cl.clean_chart_int(cell(4)).alias("theaters"),
+        cl.clean_chart_int(cell(5)).alias("theatre_change"),
         cl.clean_chart_money(cell(6)).alias("average_per_theatre"),
         cl.clean_chart_money(cell(7)).alias("gross_to_date"),
-        cl.clean_int(cell(8)).alias("week_number"),
+        cl.clean_chart_int(cell(8)).alias("week_number"),
         "page_id",
         film_title(F.col("title"), F.col("kind")).alias("title"),
         F.col("_w").isNotNull().alias("_has_row"))

@@ -79,8 +79,8 @@ def read_posts(messages: DataFrame) -> DataFrame:
                           + [T.StructField("corrupt_record", T.StringType())])
     parsed = F.from_json("value", schema, {"mode": "PERMISSIVE",
                                            "columnNameOfCorruptRecord": "corrupt_record"})
-    object_like = F.trim(F.col("value")).startswith("{")
-    rows = (messages.where(F.trim(F.col("value")) != "")
+    object_like = F.col("value").rlike(r"^\s*\{")
+    rows = (messages.where(~F.col("value").rlike(r"^\s*$"))
             .select("msg_id", "value", parsed.alias("p")))
     corrupt = F.col("p.corrupt_record").isNotNull() | F.col("p").isNull() | ~object_like
 

@@ -21,6 +21,8 @@ PAYLOADS = [
     '{"created_at": "Sat Mar 02 10:00:00 +0000 2024", "in_reply_to_status',
     "   ",
     '{"limit":{"track":1.5}}',
+    "\t\n",
+    '\n{"id": 8, "text": "x"}',
 ]
 
 
@@ -32,7 +34,7 @@ def messages_df(spark, payloads=PAYLOADS):
 def test_classify(spark):
     got = [r.kind for r in msg.classify_messages(messages_df(spark)).orderBy("msg_id").collect()]
     assert got == ["status", "delete", "limit", "warning", "limit", "other", "status", "other",
-                   "limit"]
+                   "limit", "other", "other"]
 
 
 def test_notices(spark):
@@ -45,7 +47,8 @@ def test_notices(spark):
 
 def test_read_posts(spark):
     rows = {r.msg_id: r for r in msg.read_posts(messages_df(spark)).collect()}
-    assert 7 not in rows
+    assert 7 not in rows and 9 not in rows
+    assert rows[10].id == 8 and rows[10].corrupt_record is None
     assert rows[0].id == 7 and rows[0].followers_count == 3 and rows[0].corrupt_record is None
     assert rows[1].id is None and rows[1].corrupt_record is None
     assert rows[6].corrupt_record == PAYLOADS[6] and rows[6].created_at is None
