@@ -61,8 +61,13 @@ def retweet_table(tagged: DataFrame) -> DataFrame:
 
 
 def cluster_retweets(table: DataFrame) -> DataFrame:
-    """Rows of a title together, accounts in descending order, for lookups."""
-    return (table.repartition("moviename")
+    """Rows of a title together, accounts in descending order, for lookups.
+
+    Range partitioning on (title, account) keeps each title's rows
+    contiguous and ordered across files while splitting a title with very
+    many accounts over several tasks.
+    """
+    return (table.repartitionByRange("moviename", F.desc("userid"))
             .sortWithinPartitions("moviename", F.desc("userid")))
 
 
