@@ -163,3 +163,24 @@ def catalog_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, titles the now-playing and upcoming feeds share."""
     return cat.feed_overlap(fl.catalog_elements(spark, data_dir))
+
+
+# Lags, in days, between mentions and the vote gain they may lead.
+LAGS = range(1, 8)
+
+
+def mention_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title and lag of 1-7 days: Pearson correlation of a day's mentions
+    with the vote gain ``lag`` days later - whether attention leads success."""
+    gains = vote_gain_vs_mentions(spark, data_dir)
+    later = gains.where(F.col("vote_gain").isNotNull()).select(
+        "title", F.col("day").alias("_later"), F.col("vote_gain").alias("_gain"))
+    lags = gains.select("title", "day", "mentions",
+                        F.explode(F.array(*[F.lit(n) for n in LAGS])).alias("lag"))
+    pairs = lags.join(later, (lags["title"] == later["title"])
+                      & (F.date_add(lags["day"], lags["lag"]) == later["_later"])) \
+        .select(lags["title"], "lag", "mentions", "_gain")
+    return (an.pearson(pairs.withColumn("_key", F.struct("title", "lag")), "_key",
+                       "mentions", "_gain")
+            .select("_key.title", F.col("_key.lag").cast("int").alias("lag"),
+                    F.col("n_days").alias("n"), "r"))

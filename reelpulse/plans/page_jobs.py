@@ -228,3 +228,12 @@ def gross_vs_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("title_id", "title", "week", "gross", "theaters")
             .agg(F.coalesce(F.sum("mentions"), F.lit(0)).cast("long").alias("mentions"))
             .select("title_id", "title", "week", "gross", "theaters", "mentions"))
+
+
+def weekly_gross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film: Pearson correlation of weekly gross with the week's mentions,
+    over the weeks with a gross figure."""
+    rows = gross_vs_mentions(spark, data_dir).where(F.col("gross").isNotNull())
+    r = F.try_divide(F.covar_samp("gross", "mentions"),
+                     F.stddev_samp("gross") * F.stddev_samp("mentions"))
+    return rows.groupBy("title_id", "title").agg(F.count("*").alias("weeks"), r.alias("r"))

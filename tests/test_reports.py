@@ -104,3 +104,19 @@ def test_upsert_replaces_recomputed_days(spark, tmp_path):
     assert got == [("A", 1, 9), ("A", 2, 3)]
     srv.upsert(spark, new, table, str(tmp_path / "s2"))
     assert srv.read_serving(spark, table).where(F.col("day") == 1).count() == 1
+
+
+def test_lag_correlation_matches_brute_force(spark, data_dir):
+    from reelpulse.plans import mention_reports as mr
+
+    gains = {(r.title, r.day): r for r in mr.vote_gain_vs_mentions(spark, data_dir).collect()}
+    for r in mr.mention_lag_correlation(spark, data_dir).collect():
+        pairs = [(v.mentions, w.vote_gain) for (t, d), v in gains.items() if t == r.title
+                 for w in [gains.get((t, d + dt.timedelta(r.lag)))]
+                 if w is not None and w.vote_gain is not None]
+        assert len(pairs) == r.n
+        xs, ys = zip(*pairs)
+        if len(xs) >= 2 and np.std(xs) > 0 and np.std(ys) > 0:
+            assert abs(np.corrcoef(xs, ys)[0, 1] - r.r) < 1e-9
+        else:
+            assert r.r is None
