@@ -59,16 +59,20 @@ def title_dictionary(elements: DataFrame) -> DataFrame:
     return firsts.select(F.row_number().over(rank).cast("long").alias("priority"), "title")
 
 
-def dictionary_size(dictionary: DataFrame) -> tuple[int, int]:
-    """Number of titles and their total UTF-8 bytes."""
-    row = dictionary.agg(F.count("*").alias("n"),
-                         F.coalesce(F.sum(F.octet_length("title")), F.lit(0)).alias("b")).first()
-    return int(row["n"]), int(row["b"])
+def shippable_titles(dictionary: DataFrame) -> list[str] | None:
+    """Titles in rank order when the dictionary is within the shipping bound.
 
-
-def ranked_titles(dictionary: DataFrame) -> list[str]:
-    """Titles in rank order; only called once the size check passed."""
-    return [r["title"] for r in dictionary.orderBy("priority").select("title").collect()]
+    One bounded collect: at most ``MAX_SHIPPED_TITLES + 1`` titles ever reach
+    the driver.  None when there are more titles or more bytes than allowed.
+    """
+    rows = (dictionary.orderBy("priority").select("title")
+            .limit(MAX_SHIPPED_TITLES + 1).collect())
+    titles = [r["title"] for r in rows]
+    if len(titles) > MAX_SHIPPED_TITLES:
+        return None
+    if sum(len(t.encode("utf-8")) for t in titles) > MAX_SHIPPED_BYTES:
+        return None
+    return titles
 
 
 def _tag_with_array(posts: DataFrame, titles: list[str], text_col: str,
@@ -180,17 +184,17 @@ def tag_mentions(posts: DataFrame, dictionary: DataFrame, text_col: str = "text"
     """
     if plan == "grams":
         return _tag_with_grams(posts, dictionary, text_col, keep_untagged)
-    n_titles, n_bytes = dictionary_size(dictionary)
-    if plan == "auto":
-        if n_titles > MAX_SHIPPED_TITLES or n_bytes > MAX_SHIPPED_BYTES:
+    titles = shippable_titles(dictionary)
+    if titles is None:
+        if plan == "auto":
             return _tag_with_grams(posts, dictionary, text_col, keep_untagged)
-        plan = "array" if n_titles <= ARRAY_PLAN_MAX_TITLES or not _has_automaton() else "automaton"
-    if n_titles == 0:
+        raise ValueError("the dictionary is too large to ship to tasks; use plan='grams'")
+    if not titles:
         untagged = posts.withColumn("title", F.lit(None).cast("string"))
         return untagged if keep_untagged else untagged.where(F.lit(False))
-    if n_titles > MAX_SHIPPED_TITLES or n_bytes > MAX_SHIPPED_BYTES:
-        raise ValueError(f"dictionary of {n_titles} titles is too large to ship; use plan='grams'")
-    titles = ranked_titles(dictionary)
+    if plan == "auto":
+        small = len(titles) <= ARRAY_PLAN_MAX_TITLES
+        plan = "array" if small or not _has_automaton() else "automaton"
     if plan == "array":
         return _tag_with_array(posts, titles, text_col, keep_untagged)
     if plan == "automaton":

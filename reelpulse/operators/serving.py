@@ -126,7 +126,11 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, staging: str,
     With ``replace_days`` (year, month, day rows), old rows of those days
     are dropped first.  ``staging`` must be a fresh folder of this run.
     """
-    ensure_table(spark, path)
+    if not table_exists(spark, path):
+        # A new table: nothing to merge with, so one clustered write suffices.
+        (cluster_series(rows.select(*SERVING_COLUMNS)).write
+         .partitionBy(*PARTITION_COLUMNS).mode("overwrite").parquet(path))
+        return
     merge_by_key(spark, rows.select(*SERVING_COLUMNS), path, SERVING_KEY, PARTITION_COLUMNS,
                  staging, replace=replace_days, cluster=cluster_series)
 
