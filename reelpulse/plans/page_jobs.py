@@ -127,11 +127,12 @@ def box_office_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_office_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films with the highest worldwide gross."""
     rows = box_office_summaries(spark, data_dir).where(F.col("worldwide").isNotNull())
-    # A top-10 over one row per title: a global rank is a single small sort.
+    # Each task keeps its own ten best before they are merged (take-ordered),
+    # so only ten rows are ranked in the end.
+    top = rows.orderBy(F.desc("worldwide"), F.asc("title_id")).limit(10)
     rank = F.row_number().over(Window.orderBy(F.desc("worldwide"), F.asc("title_id")))
-    return (rows.select(rank.cast("int").alias("rank"), "title_id", "title", "worldwide",
-                        "domestic")
-            .where(F.col("rank") <= 10))
+    return top.select(rank.cast("int").alias("rank"), "title_id", "title", "worldwide",
+                      "domestic")
 
 
 def budget_multiple(spark: SparkSession, data_dir: str) -> DataFrame:
