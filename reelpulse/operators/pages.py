@@ -18,10 +18,6 @@ from reelpulse.session import ship_package
 
 # URL forms of the page store.
 SITE = "https://boxoffice.example/movies/"
-SUMMARY_URL = SITE + "?id={id}.htm"
-WEEKLY_URL = SITE + "?page=weekly&id={id}.htm"
-LISTING_FIRST_URL = SITE + "alphabetical.htm?letter={bucket}&p=.htm"
-LISTING_PAGE_URL = SITE + "alphabetical.htm?letter={bucket}&page={n}&p=.htm"
 # Site suffixes of page titles.
 SUMMARY_SUFFIX = " - Box Office Results"
 WEEKLY_SUFFIX = " - Weekly Box Office Results"

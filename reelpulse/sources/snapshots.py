@@ -167,11 +167,6 @@ def quarantine_snapshots(lines: DataFrame) -> DataFrame:
     return unparsable.unionByName(no_sentinel)
 
 
-def element_order() -> list[str]:
-    """The order in which catalog elements were written: time, feed, position."""
-    return ["snapshot_ts", "feed", "pos"]
-
-
 def read_snapshot_files(spark, path: str) -> DataFrame:
     """Landed snapshot lines (one JSON line per message, as the drain job
     writes them) ready for :func:`stamp_snapshots`."""

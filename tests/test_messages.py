@@ -66,3 +66,12 @@ def test_read_post_files(spark, tmp_path):
     assert rows[0].id == 7 and rows[0].corrupt_record is None
     assert rows[1].id is None and rows[1].corrupt_record is None
     assert rows[2].corrupt_record == PAYLOADS[6]
+
+
+def test_project_posts(spark):
+    from helpers import posts_df
+
+    # Made-up status with an author record.
+    posts = posts_df(spark, [{"id": 1, "text": "x", "user": {"id": 2, "screen_name": "a",
+                                                              "followers_count": 9}}])
+    assert msg.project_posts(posts).first().followers_count == 9

@@ -120,3 +120,10 @@ def test_lag_correlation_matches_brute_force(spark, data_dir):
             assert abs(np.corrcoef(xs, ys)[0, 1] - r.r) < 1e-9
         else:
             assert r.r is None
+
+
+def test_ensure_table_creates_empty_serving_table(spark, tmp_path):
+    path = str(tmp_path / "serving")
+    srv.ensure_table(spark, path)
+    srv.ensure_table(spark, path)
+    assert srv.read_serving(spark, path).count() == 0

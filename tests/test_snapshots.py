@@ -82,3 +82,12 @@ def test_landed_files_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
     both = snap.merge_feeds(back.where("feed = 'now_playing'"), back.where("feed = 'upcoming'"))
     assert both.count() == original.count()
+
+
+def test_sentinel_rows_and_views(spark):
+    from reelpulse.sources.tables import register_views
+
+    elements = snap.read_snapshots(lines(spark))
+    register_views(spark, catalog_elements=elements)
+    dates = spark.sql("SELECT count(*) FROM catalog_elements WHERE date IS NOT NULL").first()[0]
+    assert snap.sentinel_rows(elements).count() == dates == 3
