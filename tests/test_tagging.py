@@ -1,4 +1,4 @@
-"""Tagging plans agree with each other and with a brute-force reference."""
+"""Tagging plans agree with each other and with a brute-force scan."""
 
 from __future__ import annotations
 
