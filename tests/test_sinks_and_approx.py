@@ -123,3 +123,21 @@ def test_vote_model_scores_every_held_out_day(spark, data_dir):
     cut = first + dt.timedelta(days=int((last - first).days * post_reports.TRAIN_SHARE))
     assert scored.count() == features.where(F.col("day") > F.lit(cut)).count()
     assert scored.where(F.col("predicted").isNull()).count() == 0
+
+
+def test_vote_model_beats_the_mean_on_held_out_days(spark, data_dir):
+    import math
+
+    features = post_reports.vote_gain_features(spark, data_dir).collect()
+    scored = post_reports.predict_vote_gain(spark, data_dir).collect()
+    held = {(r.title, r.day) for r in scored}
+    train = [r.label for r in features if (r.title, r.day) not in held]
+    mean = sum(train) / len(train)
+
+    def rmse(pairs):
+        pairs = list(pairs)
+        return math.sqrt(sum((a - b) ** 2 for a, b in pairs) / len(pairs))
+
+    model = rmse((r.predicted, r.vote_gain_next) for r in scored)
+    baseline = rmse((mean, r.vote_gain_next) for r in scored)
+    assert model < 0.8 * baseline
