@@ -238,3 +238,4 @@ def weekly_gross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     r = F.try_divide(F.covar_samp("gross", "mentions"),
                      F.stddev_samp("gross") * F.stddev_samp("mentions"))
     return rows.groupBy("title_id", "title").agg(F.count("*").alias("weeks"), r.alias("r"))
+
