@@ -8,14 +8,11 @@ resulting table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelpulse.operators import serving as srv
 from reelpulse.plans import flagship as fl
-from reelpulse.schemas import SERVING
 from reelpulse.session import run_folder
 from reelpulse.streaming import jobs as st
-from reelpulse.sources.tables import load
 
 
 def drain_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
