@@ -223,14 +223,22 @@ def recompute_days(spark: SparkSession, archive: str, days: DataFrame, elements:
                    dictionary: DataFrame, table: str, staging: str) -> None:
     """Recompute the serving rows of ``days`` from the landed post archive and
     replace those days in the table (totals, never increments).  A
-    back-dated snapshot is handled by passing every day from its day on."""
-    posts = (spark.read.parquet(archive).join(days, "day", "left_semi")
+    back-dated snapshot is handled by passing every day from its day on.
+
+    The days are few - bounded by the calendar, not by the posts - so they
+    are brought to the driver and the archive is read with a static
+    partition filter on them.
+    """
+    wanted = sorted(r["day"] for r in days.select("day").distinct().collect())
+    if not wanted:
+        return
+    posts = (spark.read.parquet(archive).where(F.col("day").isin(wanted))
              .select("created_at", "text"))
     counts = men.daily_mentions(men.tag_mentions(posts, dictionary))
     metrics = cat.catalog_daily_metrics(elements, with_order=True)
     rows = srv.to_serving(counts.join(metrics, ["title", "day"]))
-    replace = days.select(F.year("day").alias("year"), F.month("day").alias("month"),
-                          F.dayofmonth("day").alias("day"))
+    replace = spark.createDataFrame([(d.year, d.month, d.day) for d in wanted],
+                                    "year INT, month INT, day INT")
     srv.upsert(spark, rows, table, staging, replace_days=replace)
 
 
