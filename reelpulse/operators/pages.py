@@ -8,7 +8,7 @@ turns raw cell text into typed values is native Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,11 +184,23 @@ def title_links(listing_parts: DataFrame) -> DataFrame:
                         F.col("_l.text").alias("name"))
 
 
-def title_index(links: DataFrame) -> DataFrame:
-    """One name per title id: that of the last link in (page, position) order."""
-    return (links.where(F.col("title_id").isNotNull())
-            .groupBy("title_id")
-            .agg(F.max_by("name", F.struct("page_id", "link_pos")).alias("name")))
+def title_index(links: DataFrame, suffix_duplicates: bool = False) -> DataFrame:
+    """One name per title id: that of the last link in (page, position) order.
+
+    Equal names under different ids are left as they are unless
+    ``suffix_duplicates``, which appends `` (2)``, `` (3)``, ... to the second
+    and later ids of a name, in id order.
+    """
+    index = (links.where(F.col("title_id").isNotNull())
+             .groupBy("title_id")
+             .agg(F.max_by("name", F.struct("page_id", "link_pos")).alias("name")))
+    if not suffix_duplicates:
+        return index
+    # A name's ids are few (one per film of that name), so a window per name is small.
+    n = F.row_number().over(Window.partitionBy("name").orderBy("title_id"))
+    return index.select("title_id", F.when(n > 1, F.concat("name", F.lit(" ("),
+                                                          n.cast("string"), F.lit(")")))
+                        .otherwise(F.col("name")).alias("name"))
 
 
 def pager_count(hrefs: Column) -> Column:

@@ -122,3 +122,12 @@ def test_typed_fact_map(spark):
     facts = pg.typed_fact_map(parts_of(spark, "summary")).where("page_id = 1").first().facts
     assert facts["production_budget"] == "$200 million" and facts["worldwide"] == "2186772302"
     assert all(" " not in k and k == k.lower() for k in facts)
+
+
+def test_title_index_suffixes_equal_names_on_request(spark):
+    links = spark.createDataFrame([(1, 0, "b1", "Echo"), (1, 1, "a1", "Echo"), (2, 0, "c1", "Run")],
+                                  "page_id BIGINT, link_pos INT, title_id STRING, name STRING")
+    plain = sorted(tuple(r) for r in pg.title_index(links).collect())
+    assert plain == [("a1", "Echo"), ("b1", "Echo"), ("c1", "Run")]
+    marked = sorted(tuple(r) for r in pg.title_index(links, suffix_duplicates=True).collect())
+    assert marked == [("a1", "Echo"), ("b1", "Echo (2)"), ("c1", "Run")]
