@@ -10,6 +10,7 @@ batch replayed after a failure changes nothing.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,17 +254,16 @@ def catch_up_catalog(spark: SparkSession, elements: DataFrame, dictionary: DataF
     seen_path = f"{work}/catalog_seen"
     current = elements.select("snapshot_id", "snapshot_day").distinct()
     if srv.table_exists(spark, seen_path):
-        seen = spark.read.schema("snapshot_id BIGINT").parquet(seen_path)
+        seen = spark.read.schema("snapshot_id BIGINT").parquet(f"{seen_path}/*")
         new = current.join(seen, "snapshot_id", "left_anti")
         first = new.agg(F.min("snapshot_day")).first()[0]
         if first is not None and srv.table_exists(spark, archive):
             days = (spark.read.parquet(archive).select("day")
                     .where(F.col("day") >= F.lit(first)).distinct())
             recompute_days(spark, archive, days, elements, dictionary, table,
-                           f"{work}/staging/catalog-{first}")
-    (current.select("snapshot_id").write.mode("overwrite")
-     .parquet(f"{seen_path}-next"))
-    spark.read.parquet(f"{seen_path}-next").write.mode("overwrite").parquet(seen_path)
+                           f"{work}/staging/catalog-{uuid.uuid4().hex}")
+    # Append-only record of the snapshots used: one folder per run.
+    current.select("snapshot_id").write.parquet(f"{seen_path}/run-{uuid.uuid4().hex}")
 
 
 def refresh_daily(posts: DataFrame, lines: DataFrame, table: str, archive: str, work: str,
