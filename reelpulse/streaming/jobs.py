@@ -148,7 +148,8 @@ def daily_mention_totals(posts: DataFrame, dictionary: DataFrame, path: str, wor
 
     The aggregation state (one row per day and title) lives in the
     checkpoint; each micro-batch emits the *new totals* of the keys it
-    touched and merges them into the table by key.
+    touched and merges them into the table by key.  The dictionary is read
+    when the query starts; restart the query to pick up a new catalog.
     """
     tagged = men.tag_mentions(posts.select("created_at", "text"), dictionary)
     counts = (men.with_post_day(tagged).where(F.col("day").isNotNull())
