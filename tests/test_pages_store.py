@@ -102,3 +102,14 @@ def test_listing_links_and_pager_match_pattern_reading(spark, scale_dir):
     assert got == links
     counts = {r.page_id: r.n_pages for r in page_jobs.listing_page_counts(spark, scale_dir).collect()}
     assert counts == pagers
+
+
+def test_cleaned_pages_keep_only_allowed_tags(spark, scale_dir):
+    removed = ("<script", "<img", "<br", 'id="hp_banner"', 'id="leftnav"', "<font", "<b>",
+               "<nobr", "<i>", "<u>")
+    for r in page_jobs.clean_page_html(spark, scale_dir).collect():
+        if r.profile == "detail":
+            assert not any(tag in r.clean_html for tag in removed), r.page_id
+            assert "<a " not in r.clean_html, r.page_id
+        else:
+            assert not any(tag in r.clean_html for tag in ("<font", "<b>", "<nobr")), r.page_id
