@@ -1,0 +1 @@
+"""Table scans, payload parsing and sinks."""
