@@ -17,7 +17,8 @@ only the best-ranked title.  Three exact plans give the same rows:
     is broadcast.
 
 The first two ship the dictionary to every task, so ``tag_mentions`` first
-measures it and only takes them when it is within a fixed bound.
+collects at most one title more than a fixed bound and takes them only when
+the dictionary fits within it.
 """
 
 from __future__ import annotations
@@ -53,10 +54,32 @@ def title_dictionary(elements: DataFrame) -> DataFrame:
               .where(F.col("original_title").isNotNull() & (F.col("original_title") != ""))
               .groupBy(F.col("original_title").alias("title"))
               .agg(F.min(F.struct("snapshot_ts", "feed", "pos")).alias("_first")))
-    # The dictionary is bounded by the catalog (thousands of titles), so a
-    # global rank over it is cheap.
-    rank = Window.orderBy(F.col("_first").asc_nulls_last(), F.col("title"))
-    return firsts.select(F.row_number().over(rank).cast("long").alias("priority"), "title")
+    ranked = sorted_rank([F.col("_first").asc_nulls_last(), F.col("title").asc()], firsts)
+    return ranked.select(F.col("_rank").alias("priority"), "title")
+
+
+def sorted_rank(order: list, df: DataFrame) -> DataFrame:
+    """``df`` with ``_rank`` = 1, 2, ... in ``order``, computed without
+    moving every row into one task.
+
+    The rows are range-partitioned and sorted once (and checkpointed, so
+    every later pass sees the same partitions); each row's rank is the
+    number of rows in earlier partitions plus its position in its own.
+    Only one small row per partition is ever gathered.
+    """
+    ids = F.monotonically_increasing_id()
+    placed = (df.orderBy(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", ids.bitwiseAND(F.lit((1 << 33) - 1)))
+              .checkpoint())
+    offsets = (placed.groupBy("_part").agg(F.count("*").alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(
+                   Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+               .select("_part", "_before"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn("_rank", (F.col("_before") + F.col("_pos") + 1).cast("long"))
+            .drop("_part", "_pos", "_before"))
 
 
 def shippable_titles(dictionary: DataFrame) -> list[str] | None:

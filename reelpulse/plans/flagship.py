@@ -10,7 +10,7 @@ join strategy from the measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.operators import catalog as cat
@@ -87,10 +87,10 @@ def mentions_vs_success_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship as a nightly run dates it: every catalog element takes the
     day of the latest accepted snapshot, so only that day is produced."""
     elements = catalog_elements(spark, data_dir)
-    # The catalog is bounded (it follows the title count, not the post
-    # volume), so one global maximum over its elements is cheap.
-    redated = elements.withColumn(
-        "snapshot_day", F.to_date(F.max("snapshot_ts").over(Window.partitionBy())))
+    # One scalar: the time of the latest accepted snapshot.
+    latest = elements.agg(F.max("snapshot_ts")).first()[0]
+    day = F.to_date(F.lit(latest)) if latest is not None else F.lit(None).cast("date")
+    redated = elements.withColumn("snapshot_day", day)
     return serving_rows(daily_counts(spark, data_dir), redated)
 
 

@@ -127,3 +127,19 @@ def test_ensure_table_creates_empty_serving_table(spark, tmp_path):
     srv.ensure_table(spark, path)
     srv.ensure_table(spark, path)
     assert srv.read_serving(spark, path).count() == 0
+
+
+def test_sorted_rank_matches_python_sort(spark):
+    from reelpulse.operators import mentions as men
+
+    values = [(i * 7919 % 1000, f"t{i % 13}") for i in range(3000)]
+    df = spark.createDataFrame(values, "a INT, b STRING").repartition(11)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        ranked = men.sorted_rank([F.col("a").asc(), F.col("b").asc()], df).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    got = sorted((r._rank, r.a, r.b) for r in ranked)
+    assert [r[0] for r in got] == list(range(1, len(values) + 1))
+    assert [(r[1], r[2]) for r in got] == sorted(values)
