@@ -111,10 +111,12 @@ def land_messages(messages: DataFrame, history: str, cache: str, checkpoint: str
     Replayed deliveries (same partition and offset) are dropped by
     :func:`drop_replays`, whose state does not grow with the archive.  Each
     micro-batch is flushed whole; the checkpoint records the source offsets
-    after each flush.
+    after each flush.  Every landed message carries its ``kind`` so readers
+    of statuses only can filter at the scan.
     """
-    deduped = drop_replays(messages).select("topic_partition", "msg_offset", "msg_id",
-                                            "received_at", "value")
+    deduped = msg.classify_messages(
+        drop_replays(messages).select("topic_partition", "msg_offset", "msg_id",
+                                      "received_at", "value"))
     writer = (deduped.writeStream
               .foreachBatch(lambda df, bid: _land_twice(df, bid, [history, cache], "parquet",
                                                         target_bytes))

@@ -129,3 +129,14 @@ def test_back_dated_snapshot_recomputes_later_days(spark, data_dir, tmp_path):
     ok, why = same_rows(rows_of(srv.read_serving(spark, table)),
                         rows_of(fl.mentions_vs_success_rows(spark, data_dir)))
     assert ok, why
+
+
+def test_landed_messages_carry_their_kind(spark, data_dir, tmp_path):
+    stream = st.file_stream(spark, st.table_stream_path(data_dir, "stream_messages"),
+                            "stream_messages")
+    st.land_messages(stream, str(tmp_path / "h"), str(tmp_path / "c"),
+                     str(tmp_path / "ckpt")).awaitTermination()
+    statuses = spark.read.parquet(str(tmp_path / "c")).where(F.col("kind") == "status")
+    expected = msg.classify_messages(msg.distinct_messages(load(spark, data_dir,
+                                                                "stream_messages")))
+    assert statuses.count() == expected.where(F.col("kind") == "status").count()
