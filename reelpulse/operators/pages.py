@@ -268,10 +268,13 @@ WEEKLY_COLUMNS = ["title_id", "week", "rank", "gross", "week_over_week_change",
                   "theatre_change", "average_per_theatre", "gross_to_date", "week_number"]
 
 
-def sorted_json(df: DataFrame, columns: list[str]) -> Column:
-    """A JSON object of ``columns`` with keys in ascending order and nulls kept."""
-    return F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]),
-                     {"ignoreNullFields": "false"})
+def sorted_json(df: DataFrame, columns: list[str], pretty: bool = False) -> Column:
+    """A JSON object of ``columns`` with keys in ascending order and nulls kept
+    (indented over several lines with ``pretty``)."""
+    options = {"ignoreNullFields": "false"}
+    if pretty:
+        options["pretty"] = "true"
+    return F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]), options)
 
 
 def weeks_document(weekly: DataFrame) -> DataFrame:

@@ -131,3 +131,13 @@ def test_title_index_suffixes_equal_names_on_request(spark):
     assert plain == [("a1", "Echo"), ("b1", "Echo"), ("c1", "Run")]
     marked = sorted(tuple(r) for r in pg.title_index(links, suffix_duplicates=True).collect())
     assert marked == [("a1", "Echo"), ("b1", "Echo (2)"), ("c1", "Run")]
+
+
+def test_sorted_json_pretty(spark):
+    import json
+
+    df = spark.createDataFrame([("x", None, 2)], "b STRING, a STRING, c INT")
+    plain = df.select(pg.sorted_json(df, ["b", "a", "c"]).alias("d")).first().d
+    pretty = df.select(pg.sorted_json(df, ["b", "a", "c"], pretty=True).alias("d")).first().d
+    assert plain == '{"a":null,"b":"x","c":2}'
+    assert "\n" in pretty and json.loads(pretty) == json.loads(plain)
