@@ -141,3 +141,14 @@ def test_vote_model_beats_the_mean_on_held_out_days(spark, data_dir):
     model = rmse((r.predicted, r.vote_gain_next) for r in scored)
     baseline = rmse((mean, r.vote_gain_next) for r in scored)
     assert model < 0.8 * baseline
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_counts_add_up_to_tagged_posts(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    tagged = men.with_post_day(fl.tagged_posts(spark, data_dir, ["created_at"]))
+    dated = tagged.where(F.col("day").isNotNull()).count()
+    total = fl.daily_counts(spark, data_dir).agg(F.sum("mentions")).first()[0]
+    assert total == dated
+    shares = mr.mention_share_daily(spark, data_dir).groupBy("day").agg(F.sum("share").alias("s"))
+    assert all(abs(r.s - 1.0) < 1e-9 for r in shares.collect())
