@@ -226,3 +226,13 @@ FROM named GROUP BY original_title"""
 STREAM_LATEST_CATALOG_SQL = ("SELECT title, m.ts AS snapshot_ts, m.feed, m.r AS release_date, "
                              "m.p AS popularity, m.a AS vote_average, m.c AS vote_count FROM ("
                              + STREAM_LATEST_CATALOG_SQL + ")")
+
+MENTION_LAG_CORRELATION_SQL = _VOTE_GAIN + """
+SELECT a.title, a.lag::INT AS lag, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(a.mentions) > 0 AND stddev_samp(b.vote_gain) > 0
+            THEN covar_samp(a.mentions, b.vote_gain)
+                 / (stddev_samp(a.mentions) * stddev_samp(b.vote_gain)) END AS r
+FROM (SELECT *, unnest(range(1, 8)) AS lag FROM gains) a
+JOIN gains b ON b.title = a.title AND b.day = a.day + CAST(a.lag AS INTEGER)
+WHERE b.vote_gain IS NOT NULL
+GROUP BY a.title, a.lag"""

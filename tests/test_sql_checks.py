@@ -61,6 +61,8 @@ CHECKS = {
     "post_time_quarantine": (post_reports.post_time_quarantine,
                              messages_sql.POST_TIME_QUARANTINE_SQL),
     "reply_thread_roots": (post_reports.reply_thread_roots, messages_sql.REPLY_THREAD_ROOTS_SQL),
+    "mention_lag_correlation": (mention_reports.mention_lag_correlation,
+                                reports_sql.MENTION_LAG_CORRELATION_SQL),
 }
 
 
