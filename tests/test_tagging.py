@@ -83,3 +83,13 @@ def test_property_plans_agree(spark, texts, titles):
     for plan in ("array", "automaton"):
         got = tag(spark, texts, titles, plan, keep_untagged=True)
         assert [got[i] for i in range(len(texts))] == expected
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.one_of(st.none(), st.text(alphabet="abAB é*", max_size=25)),
+                      min_size=1, max_size=8),
+       titles=st.lists(st.text(alphabet="abAB é*", min_size=1, max_size=4),
+                       min_size=1, max_size=5, unique=True))
+def test_property_gram_plan_matches_brute_force(spark, texts, titles):
+    got = tag(spark, texts, titles, "grams", keep_untagged=True)
+    assert [got[i] for i in range(len(texts))] == brute_force(texts, titles)
