@@ -12,6 +12,8 @@ what lookups by title read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +94,15 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
     With ``replace`` (a DataFrame of partition-column values or other
     columns of ``rows``), every old row matching it is dropped first, so
     recomputed slices are replaced whole even where rows disappeared.
-    Only touched partitions are rewritten; ``staging`` must be a fresh folder.
+    Only touched partitions are rewritten.  The staged copies go to a new
+    sub-folder of ``staging`` that this call creates and removes once the
+    table write has committed.
     """
     schema = rows.schema
+    own = f"{staging}/merge-{uuid.uuid4().hex}"
     # Materialise the new rows once: they feed several steps below.
-    rows.write.mode("overwrite").parquet(f"{staging}/new")
-    new = spark.read.schema(schema).parquet(f"{staging}/new")
+    rows.write.parquet(f"{own}/new")
+    new = spark.read.schema(schema).parquet(f"{own}/new")
     touched = new.select(*partition_cols).distinct()
     if replace is not None:
         touched = touched.unionByName(replace.select(*partition_cols)).distinct()
@@ -110,11 +115,20 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
         merged = new.unionByName(old)
     else:
         merged = new
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    staged = spark.read.schema(schema).parquet(f"{staging}/merged").select(*schema.names)
+    merged.write.parquet(f"{own}/merged")
+    staged = spark.read.schema(schema).parquet(f"{own}/merged").select(*schema.names)
     (cluster(staged) if cluster else staged).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).parquet(path)
+    _remove_own_folder(spark, own)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder created by this process in this call."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .delete(hadoop_path, True)
 
 
 def upsert(spark: SparkSession, rows: DataFrame, path: str, staging: str,
