@@ -184,10 +184,18 @@ def message_kind_counts(messages: DataFrame, path: str, checkpoint: str) -> Stre
 
 
 def read_kind_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Message counts per (day, kind): the per-batch partials added up."""
     return (spark.read.schema("day DATE, kind STRING, messages BIGINT").parquet(path)
             .groupBy("day", "kind").agg(F.sum("messages").cast("long").alias("messages")))
 
 
+def compact_kind_counts(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Fold the per-batch partials of a long-running count into one totals
+    table at ``out`` (a new folder; the partials are left in place)."""
+    read_kind_counts(spark, path).coalesce(1).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def latest_catalog(lines: DataFrame, path: str, work: str, checkpoint: str) -> StreamingQuery:
     """Each title's latest catalog reading, whatever order lines land in.
 

@@ -140,3 +140,12 @@ def test_landed_messages_carry_their_kind(spark, data_dir, tmp_path):
     expected = msg.classify_messages(msg.distinct_messages(load(spark, data_dir,
                                                                 "stream_messages")))
     assert statuses.count() == expected.where(F.col("kind") == "status").count()
+
+
+def test_compacted_kind_counts_equal_partials(spark, data_dir, tmp_path):
+    stream = st.file_stream(spark, st.table_stream_path(data_dir, "stream_messages"),
+                            "stream_messages")
+    st.message_kind_counts(stream, str(tmp_path / "k"), str(tmp_path / "c")).awaitTermination()
+    compacted = st.compact_kind_counts(spark, str(tmp_path / "k"), str(tmp_path / "totals"))
+    ok, why = same_rows(rows_of(compacted), rows_of(st.read_kind_counts(spark, str(tmp_path / "k"))))
+    assert ok, why
