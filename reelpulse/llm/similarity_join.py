@@ -32,8 +32,9 @@ from reelpulse.llm.components import connected_components
 from reelpulse.llm.shingle_sets import intersection, shingle_set
 from reelpulse.session import ship_package
 
-#: Pivot documents per region and round, at most.
+#: Pivot documents per region in the first round, at most; each further round takes GROWTH times as many.
 PIVOTS = 8
+GROWTH = 8
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -144,7 +145,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         if placed.isEmpty():
             break
         lot = F.xxhash64("node", F.lit(turn))
-        chosen = (placed.filter(~F.col("used")).groupBy("pivot", F.pmod(lot, F.lit(PIVOTS)))
+        chosen = (placed.filter(~F.col("used")).groupBy("pivot", F.pmod(lot, F.lit(PIVOTS * GROWTH ** turn)))
                   .agg(F.min_by(F.struct("node", "n", "label"), lot).alias("chosen")).select("pivot", "chosen.*")
                   .checkpoint())
         centres = chosen.toDF("pivot", "centre", "centre_n", "centre_label")

@@ -230,6 +230,17 @@ def scores(docs: DataFrame, model: Model) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that score below THRESHOLD, with all their columns."""
+    ship_package(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t.as_py()) < THRESHOLD for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of two thirds of them."""
     docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
