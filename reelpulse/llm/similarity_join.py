@@ -33,7 +33,7 @@ from reelpulse.llm.shingle_sets import intersection, shingle_set
 from reelpulse.session import ship_package
 
 #: Pivot documents per region in the first round, at most; each further round takes GROWTH times as many.
-PIVOTS = 8
+PIVOTS = 4
 GROWTH = 8
 
 
@@ -105,6 +105,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 keep.append(100 * common >= percent * (len(last[1]) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    texts = texts.join(broadcast_if_small(ends), "node")
     with_texts = (pairs.join(texts.withColumnsRenamed({"node": "b", "text": "text_b"}), "b")
                   .join(texts.withColumnsRenamed({"node": "a", "text": "text_a"}), "a"))
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint")
