@@ -12,6 +12,7 @@ of pages at a time.
 from __future__ import annotations
 
 import re
+import sys
 from html.parser import HTMLParser
 
 from pyspark.sql import types as T
@@ -282,6 +283,8 @@ PAGE_PARTS = T.StructType([
 def page_parts(page_id: int, html: str, kind: str, with_clean: bool = False) -> dict:
     """Structure of one page of ``kind`` summary, weekly or listing."""
     out = {"page_id": page_id}
+    # The tree is walked by functions that call themselves: leave room for every tag to be nested in the last.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 10 * (html or "").count("<")))
     try:
         root = parse(html)
         title = root.find("title")

@@ -82,12 +82,12 @@ def regression(rows: DataFrame, group: str, x: str, y: str, min_n: int = 3) -> D
     ``y`` is constant.
     """
     fit = (rows.groupBy(group)
-           .agg(F.count("*").alias("n"),
+           .agg(F.count("*").alias("n"), varies(x, y).alias("_x_varies"), varies(y, x).alias("_y_varies"),
                 F.covar_samp(x, y).alias("_cxy"), F.var_samp(x).alias("_vx"),
                 F.var_samp(y).alias("_vy"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
            .where(F.col("n") >= min_n))
-    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx"))
-    r2 = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
+    slope = F.when(F.col("_x_varies"), F.col("_cxy") / F.col("_vx"))
+    r2 = F.when(F.col("_x_varies") & F.col("_y_varies"),
                 F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
     return fit.select(group, F.col("n").cast("long").alias("n"),
                       slope.alias("slope"),
@@ -95,10 +95,23 @@ def regression(rows: DataFrame, group: str, x: str, y: str, min_n: int = 3) -> D
                       r2.alias("r2"))
 
 
+def varies(x: str, y: str) -> Column:
+    """Aggregate: whether ``x`` takes two values where ``y`` is known.
+
+    A variance cannot tell: rounding leaves a trace of one in constant values.
+    """
+    known = F.when(F.col(y).isNotNull(), F.col(x))
+    return F.min(known) < F.max(known)
+
+
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: sample Pearson correlation, null when either side is constant."""
+    return F.when(varies(x, y) & varies(y, x), F.covar_samp(x, y) / (F.stddev_samp(x) * F.stddev_samp(y)))
+
+
 def pearson(rows: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """Per group: sample Pearson correlation; null below two rows or when constant."""
-    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    return rows.groupBy(group).agg(F.count("*").cast("long").alias("n_days"), r.alias("r"))
+    return rows.groupBy(group).agg(F.count("*").cast("long").alias("n_days"), correlation(x, y).alias("r"))
 
 
 def release_window(daily: DataFrame, release: DataFrame) -> DataFrame:

@@ -181,7 +181,8 @@ def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str,
     def grams_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: distinct_grams(t, lengths))
 
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
+    # Stored, so that all branches below see the same row numbers.
+    keyed = posts.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     keys = (dictionary
             .withColumn("_glen", F.least(F.char_length("title"), F.lit(GRAM)))
             .withColumn("_gram", F.expr("substring(title, 1, _glen)")))

@@ -160,7 +160,7 @@ def weekly_rows(weekly_parts: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     return rows.select(
         url_title_id(F.col("url")).alias("title_id"),
-        cl.week_start(F.col("_w.cells")[0], F.col("_w.year")).alias("week"),
+        cl.week_start(F.get(F.col("_w.cells"), 0), F.col("_w.year")).alias("week"),
         cl.clean_chart_int(cell(1)).alias("rank"),
         cl.clean_chart_money(cell(2)).alias("gross"),
         cl.clean_chart_percent(cell(3)).alias("week_over_week_change"),

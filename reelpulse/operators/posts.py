@@ -81,7 +81,7 @@ def reply_parents(posts: DataFrame) -> DataFrame:
                  .alias("parent")))
 
 
-def reply_thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_thread_roots(posts: DataFrame) -> DataFrame:
     """For every reply: the first status of its thread found in the archive.
 
     Pointer jumping: each round replaces every status's pointer by its
@@ -93,7 +93,9 @@ def reply_thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     statuses = reply_parents(posts)
     present = statuses.select(F.col("id").alias("parent"), F.lit(True).alias("parent_present"))
-    links = (statuses.join(present, "parent", "left")
+    # Most statuses are no replies; without a key they would all meet in one task of the join.
+    first = statuses.where(F.col("parent").isNull()).withColumn("parent_present", F.lit(False))
+    links = (statuses.where(F.col("parent").isNotNull()).join(present, "parent", "left").unionByName(first)
              .select("id", "parent",
                      F.coalesce("parent_present", F.lit(False)).alias("parent_present"),
                      F.when(F.col("parent_present"), F.col("parent")).alias("next"))
@@ -105,9 +107,7 @@ def reply_thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
                          F.when(F.col("next").isNotNull(), 1).otherwise(0).alias("dist"))
     state = _with_open(state, links).checkpoint()
     still_open = state.where("open").count()
-    for _ in range(max_rounds):
-        if still_open == 0:
-            break
+    while still_open:
         hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("_ptr2"),
                            F.col("dist").alias("_d2"))
         state = (state.join(hop, "ptr", "left")

@@ -88,7 +88,7 @@ def mentions_vs_success_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     day of the latest accepted snapshot, so only that day is produced."""
     elements = catalog_elements(spark, data_dir)
     # One scalar: the time of the latest accepted snapshot.
-    latest = elements.agg(F.max("snapshot_ts")).first()[0]
+    latest = snap.latest_snapshot_time(catalog_lines(spark, data_dir)).first()[0]
     day = F.to_date(F.lit(latest)) if latest is not None else F.lit(None).cast("date")
     redated = elements.withColumn("snapshot_day", day)
     return serving_rows(daily_counts(spark, data_dir), redated)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelpulse.operators import analytics as an
 from reelpulse.operators import pages as pg
 from reelpulse.plans import flagship as fl
 from reelpulse.session import run_folder
@@ -235,7 +236,6 @@ def weekly_gross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film: Pearson correlation of weekly gross with the week's mentions,
     over the weeks with a gross figure."""
     rows = gross_vs_mentions(spark, data_dir).where(F.col("gross").isNotNull())
-    r = F.try_divide(F.covar_samp("gross", "mentions"),
-                     F.stddev_samp("gross") * F.stddev_samp("mentions"))
-    return rows.groupBy("title_id", "title").agg(F.count("*").alias("weeks"), r.alias("r"))
+    return rows.groupBy("title_id", "title").agg(F.count("*").alias("weeks"),
+                                                 an.correlation("gross", "mentions").alias("r"))
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.operators import analytics as an
 from reelpulse.operators import posts as pst
 from reelpulse.plans import flagship as fl
 from reelpulse.plans import mention_reports as mr
@@ -60,7 +59,10 @@ def vote_gain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per title and catalog day: recent mentions and metrics, and the next
     day's vote gain as the label."""
     gains = mr.vote_gain_vs_mentions(spark, data_dir)
-    rolling = an.rolling_mentions(fl.daily_counts(spark, data_dir), 7)
+    # A day's posts count for it and the six days after, so days without posts have a sum too.
+    rolling = (fl.daily_counts(spark, data_dir)
+               .select("title", "mentions", F.explode(F.sequence("day", F.date_add("day", 6))).alias("day"))
+               .groupBy("title", "day").agg(F.sum("mentions").alias("mentions_7d")))
     label = gains.select("title", F.date_sub("day", 1).alias("day"),
                          F.col("vote_gain").alias("label"))
     return (gains.join(rolling.select("title", "day", "mentions_7d"), ["title", "day"], "left")

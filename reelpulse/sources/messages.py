@@ -72,17 +72,18 @@ def warning_notices(messages: DataFrame) -> DataFrame:
 def read_posts(messages: DataFrame) -> DataFrame:
     """Status fields of every non-blank payload, with a declared schema.
 
-    Notices give rows whose status fields are null; a payload that is not a
-    complete JSON object keeps its text in ``corrupt_record``.
+    Notices give rows whose status fields are null; so is a field of another
+    type than declared.  A payload that is not one complete JSON object keeps
+    its text in ``corrupt_record`` instead.
     """
     schema = T.StructType(STATUS_PAYLOAD.fields
                           + [T.StructField("corrupt_record", T.StringType())])
     parsed = F.from_json("value", schema, {"mode": "PERMISSIVE",
                                            "columnNameOfCorruptRecord": "corrupt_record"})
-    object_like = F.col("value").rlike(r"^\s*\{")
+    whole = F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & F.try_parse_json("value").isNotNull()
     rows = (messages.where(~F.col("value").rlike(r"^\s*$"))
-            .select("msg_id", "value", parsed.alias("p")))
-    corrupt = F.col("p.corrupt_record").isNotNull() | F.col("p").isNull() | ~object_like
+            .select("msg_id", "value", whole.alias("whole"), parsed.alias("p")))
+    corrupt = ~F.col("whole")
 
     def field(path: str, name: str) -> Column:
         return F.when(~corrupt, F.col(path)).alias(name)

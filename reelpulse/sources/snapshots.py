@@ -125,6 +125,12 @@ def sentinel_day(date_text: Column) -> Column:
     return F.try_to_date(F.substring(date_text, 1, 10), "yyyy-MM-dd")
 
 
+def latest_snapshot_time(lines: DataFrame) -> DataFrame:
+    """One row, ``snapshot_ts``: the latest fetch time of all accepted arrays, those without films included."""
+    date = F.element_at("elements", -1).getField("date")
+    return parsed_arrays(lines).where("has_sentinel").agg(F.max(sentinel_time(date)).alias("snapshot_ts"))
+
+
 def stamp_snapshots(lines: DataFrame) -> DataFrame:
     """Film elements of accepted arrays, each stamped with its own fetch time.
 
