@@ -93,18 +93,13 @@ def budgets(draws: DataFrame) -> DataFrame:
             .select("source", "source_size", "target", "epochs", "last", "cut").checkpoint())
 
 
-def _copies(sources: DataFrame) -> Column:
-    """How often a document is taken, from its draw and its source's budget."""
-    fraction = ((F.col("draw.range") < sources["last"])
-                | ((F.col("draw.range") == sources["last"])
-                   & (F.struct(F.col("draw.key"), F.col("doc.doc_id")) <= sources["cut"])))
-    return (sources["epochs"] + F.coalesce(fraction, F.lit(False)).cast("int")).cast("int")
-
-
 def _with_budgets(rows: DataFrame, draws: DataFrame) -> DataFrame:
-    sources = budgets(draws)
-    return (rows.join(broadcast_if_small(sources), F.col("doc.source").eqNullSafe(sources["source"]))
-            .withColumn("copies", _copies(sources)))
+    """Add ``copies``, how often a document is taken, to rows of the structs ``doc`` and ``draw``."""
+    fraction = ((F.col("draw.range") < F.col("last"))
+                | ((F.col("draw.range") == F.col("last")) & (F.struct("draw.key", "doc.doc_id") <= F.col("cut"))))
+    copies = F.col("epochs") + F.coalesce(fraction, F.lit(False)).cast("int")
+    return (rows.join(broadcast_if_small(budgets(draws)), F.col("doc.source").eqNullSafe(F.col("source")))
+            .withColumn("copies", copies.cast("int")))
 
 
 def mix_plan(docs: DataFrame, seed: int = 7) -> DataFrame:
