@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.session import run_folder
+
 #: A word is a run of characters other than space, tab and the line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,3 +33,14 @@ BROADCAST_ROWS = 100_000
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a materialised table of short rows for broadcast if it is small enough."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table as written to the shared folder and read back.
+
+    For loops: the plan starts afresh, with the size of the files as its
+    statistics, and the columns are compressed.
+    """
+    path = run_folder(table.sparkSession, "stored")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -13,6 +13,10 @@ the whole corpus.  Space is divided in two steps instead.
   needs no comparison among itself.  The region is joined again with new
   pivots until every pair is compared or connected.
 
+Before two documents are compared, their sketches are: a bit per residue of
+the shingles' hashes, set if an odd number of them has it.  Sketches never
+differ in more bits than the sets in shingles, so no similar pair is lost.
+
 Large groups of copies thus cost a few comparisons per document, not one per
 pair.  No region is ever gathered in one task.
 """
@@ -20,14 +24,16 @@ pair.  No region is ever gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.common import broadcast_if_small, documents
+from reelpulse.llm.common import broadcast_if_small, documents, stored
 from reelpulse.llm.components import connected_components
 from reelpulse.llm.shingle_sets import intersection, shingle_set
 from reelpulse.session import ship_package
@@ -35,6 +41,8 @@ from reelpulse.session import ship_package
 #: Pivot documents per region in the first round, at most; each further round takes GROWTH times as many.
 PIVOTS = 4
 GROWTH = 8
+#: 64-bit numbers in a document's sketch.
+SKETCH = 8
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -42,7 +50,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's set: ``node`` (its hash), ``n``, and the shingles that may become pivots.
+    """Each document's set: ``node`` (its hash), ``n``, ``sketch``, and the shingles that may become pivots.
 
     How common a shingle is gets counted only for a fixed part of all hashes,
     ``counted``.  It is usually larger than the number of pivots that a
@@ -52,32 +60,32 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, counted, more = [], [], [], []
+            nodes, sizes, sketches, counted, more = [], [], [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), words)
                 needed = len(found) * (100 - percent) // 100 + 1 if len(found) else 0
                 split = int(np.searchsorted(found, part))
                 nodes.append(int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True))
                 sizes.append(len(found))
+                odd = np.bincount((found % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+                sketches.append(_signed(np.packbits(odd.astype(np.uint8)).view(np.uint64)))
                 counted.append(_signed(found[:split]))
                 more.append(_signed(found[split:max(split, needed)]))
             lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32), pa.concat_arrays(x))
-                     for x in (counted, more) if x]
+                     for x in (sketches, counted, more) if x]
             if nodes:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), *lists],
-                    names=["doc_id", "node", "n", "counted", "more"])
+                    names=["doc_id", "node", "n", "sketch", "counted", "more"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, node bigint, n int, counted array<bigint>, more array<bigint>")
+    return rows.mapInArrow(run, f"doc_id {id_type}, node bigint, n int, sketch array<bigint>, "
+                                "counted array<bigint>, more array<bigint>")
 
 
-def _regions(sets: DataFrame, percent: int) -> DataFrame:
+def _regions(unique: DataFrame, percent: int) -> DataFrame:
     """Rows of ``pivot`` (a shingle), ``node`` and ``n`` for all regions of more than one set."""
-    unique = (sets.filter("n > 0").groupBy("node")
-              .agg(F.first("n").alias("n"), F.first("counted").alias("counted"), F.first("more").alias("more"))
-              .checkpoint())
     rows = unique.select("node", "n", F.size("counted").alias("all"), F.explode("counted").alias("pivot"))
     shared = rows.groupBy("pivot").agg(F.count("*").alias("holders")).filter("holders > 1")
     needed = F.floor(F.col("n") * (100 - percent) / 100) + 1
@@ -86,9 +94,18 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     rare = (rows.join(shared, "pivot").groupBy("node", "n", "all")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "pivot"))).alias("common"))
             .select("node", "n", F.explode(F.slice("common", F.lit(1), open_places)["pivot"]).alias("pivot")))
-    regions = rare.union(unique.select("node", "n", F.explode("more").alias("pivot"))).checkpoint()
+    regions = stored(rare.union(unique.select("node", "n", F.explode("more").alias("pivot"))))
     company = regions.groupBy("pivot").agg(F.count("*").alias("members")).filter("members > 1").select("pivot")
-    return regions.join(company, "pivot").checkpoint()
+    return stored(regions.join(company, "pivot"))
+
+
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sketches do not rule out that they link."""
+    ends = [sketches.toDF(end, f"n_{end}", f"sketch_{end}") for end in "ab"]
+    differing = reduce(add, (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)))
+    return (pairs.join(ends[0], "a").join(ends[1], "b")
+            .filter(differing * (100 + percent) <= (F.col("n_a").cast("long") + F.col("n_b")) * (100 - percent))
+            .select("a", "b"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -105,8 +122,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 keep.append(100 * common >= percent * (len(last[1]) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = pairs.checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+    pairs = stored(pairs)
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     texts = texts.join(broadcast_if_small(ends), "node")
     with_texts = (pairs.join(texts.withColumnsRenamed({"node": "b", "text": "text_b"}), "b")
                   .join(texts.withColumnsRenamed({"node": "a", "text": "text_a"}), "a"))
@@ -125,50 +142,52 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Shingles and sets are told apart by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
-    sets = _sets(docs, words, percent)
-    members = sets.select("doc_id", "node", "n").checkpoint()
-    regions = _regions(sets, percent)
-
-    involved = regions.select("node").distinct().checkpoint()
-    keepers = (members.join(broadcast_if_small(involved), "node").groupBy("node")
-               .agg(F.min("doc_id").alias("doc_id")).checkpoint())
-    texts = (docs.select("doc_id", "text").join(broadcast_if_small(keepers), "doc_id")
-             .groupBy("node").agg(F.first("text").alias("text")).checkpoint())
+    sets = stored(_sets(docs, words, percent))
+    members = sets.select("doc_id", "node", "n")
+    unique = stored(sets.filter("n > 0").groupBy("node")
+                    .agg(*(F.first(c).alias(c) for c in ("n", "sketch", "counted", "more"))))
+    regions = _regions(unique, percent)
+
+    involved = stored(regions.select("node").distinct())
+    sketches = stored(unique.select("node", "n", "sketch").join(broadcast_if_small(involved), "node"))
+    keepers = stored(members.join(broadcast_if_small(involved), "node").groupBy("node")
+                     .agg(F.min("doc_id").alias("doc_id")))
+    texts = stored(docs.select("doc_id", "text").join(broadcast_if_small(keepers), "doc_id")
+                   .groupBy("node").agg(F.first("text").alias("text")))
 
     labels = involved.select("node", F.col("node").alias("label"))
     regions = regions.withColumn("used", F.lit(False))
     turn = 0
     while True:
-        placed = regions.join(labels, "node").checkpoint()
+        placed = stored(regions.join(labels, "node"))
         # A region is finished when all members that were no pivot are one component.
         unused = F.when(~F.col("used"), F.col("label"))
-        unfinished = (placed.groupBy("pivot").agg(F.min(unused).alias("low"), F.max(unused).alias("high"))
-                      .filter("low != high").select("pivot"))
-        placed = placed.join(unfinished, "pivot").checkpoint()
-        if placed.isEmpty():
+        unfinished = stored(placed.groupBy("pivot").agg(F.min(unused).alias("low"), F.max(unused).alias("high"))
+                            .filter("low != high").select("pivot"))
+        if unfinished.isEmpty():
             break
+        placed = placed.join(unfinished, "pivot")
         lot = F.xxhash64("node", F.lit(turn))
-        chosen = (placed.filter(~F.col("used")).groupBy("pivot", F.pmod(lot, F.lit(PIVOTS * GROWTH ** turn)))
-                  .agg(F.min_by(F.struct("node", "n", "label"), lot).alias("chosen")).select("pivot", "chosen.*")
-                  .checkpoint())
+        chosen = stored(placed.filter(~F.col("used")).groupBy("pivot", F.pmod(lot, F.lit(PIVOTS * GROWTH ** turn)))
+                        .agg(F.min_by(F.struct("node", "n", "label"), lot).alias("chosen")).select("pivot", "chosen.*"))
         centres = chosen.toDF("pivot", "centre", "centre_n", "centre_label")
         pairs = (placed.join(centres, "pivot")
                  .filter((F.col("label") != F.col("centre_label"))
                          & (100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")))
                  .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
                  .distinct())
-        links = _linked(pairs, texts, words, percent).checkpoint()
+        links = stored(_linked(_near(pairs, sketches, percent), texts, words, percent))
         if not links.isEmpty():
             ends = [labels.withColumnsRenamed({"node": end, "label": f"of_{end}"}) for end in "ab"]
             merged = connected_components(links.join(ends[0], "a").join(ends[1], "b")
                                           .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
-            labels = (labels.join(merged.toDF("label", "merged"), "label", "left")
-                      .select("node", F.coalesce("merged", "label").alias("label")).checkpoint())
+            labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")
+                            .select("node", F.coalesce("merged", "label").alias("label")))
         regions = (placed.join(chosen.select("pivot", "node", F.lit(True).alias("now")), ["pivot", "node"], "left")
-                   .select("pivot", "node", "n", (F.col("used") | F.col("now").isNotNull()).alias("used")).checkpoint())
+                   .select("pivot", "node", "n", (F.col("used") | F.col("now").isNotNull()).alias("used")))
         turn += 1
 
-    whole = (members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint())
+    whole = stored(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     firsts = whole.filter("n > 0").groupBy("label").agg(F.min("doc_id").alias("first"))
     return (whole.join(firsts, "label", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
