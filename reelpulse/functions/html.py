@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 # Elements that never have content.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "param", "source", "track", "wbr"}
+# Elements whose text has no entities.
+RAW_TEXT_TAGS = {"script", "style"}
 # A new start tag of the key implicitly closes an open element of the values.
 IMPLIED_END = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
                "li": {"li"}, "p": {"p"}, "option": {"option"}}
@@ -157,15 +159,15 @@ def serialize(e: Element) -> str:
 
     parts = []
 
-    def emit(node):
+    def emit(node, inside=None):
         if isinstance(node, str):
-            parts.append(escape(node, quote=False))
+            parts.append(node if inside in RAW_TEXT_TAGS else escape(node, quote=False))
             return
         if node.tag != "#root":
             attrs = "".join(f' {k}="{escape(v)}"' for k, v in node.attrs.items())
             parts.append(f"<{node.tag}{attrs}>")
         for child in node.children:
-            emit(child)
+            emit(child, node.tag)
         if node.tag != "#root" and node.tag not in VOID_TAGS:
             parts.append(f"</{node.tag}>")
 

@@ -112,9 +112,10 @@ def credits(summary_parts: DataFrame) -> DataFrame:
     """Credited names per role, in page order; the last row of a role wins."""
     rows = summary_parts.select("page_id", F.posexplode("players").alias("_row", "_p"))
     role = F.regexp_replace(F.trim(F.regexp_replace("_p.role", ":", "")), r"^(.*[^s])$", "$1s")
-    names = F.transform(
-        F.filter("_p.names", lambda n: (F.trim(n) != "") & ~F.ltrim(n).startswith("(")),
-        lambda n: F.regexp_replace(F.trim(n), r"\*+\s*$", ""))
+    names = F.filter(
+        F.transform(F.filter("_p.names", lambda n: ~F.ltrim(n).startswith("(")),
+                    lambda n: F.trim(F.regexp_replace(F.trim(n), r"\*+\s*$", ""))),
+        lambda n: n != "")
     last = (rows.select("page_id", role.alias("role"), "_row", names.alias("_names"))
             .groupBy("page_id", "role").agg(F.max_by("_names", "_row").alias("_names")))
     return (last.select("page_id", "role", F.posexplode("_names").alias("pos", "name"))
@@ -138,10 +139,11 @@ def typed_summaries(summary_parts: DataFrame) -> DataFrame:
         F.when(~no_facts, cl.clean_date(fact("Release Date"))).alias("release_date"),
         F.when(~no_facts, cl.clean_runtime(fact("Runtime"))).alias("runtime"),
         F.when(~no_facts, cl.clean_budget(fact("Production Budget"))).alias("production_budget"),
-        F.when(~no_facts, cl.clean_money(fact("Domestic"))).alias("domestic"),
-        F.when(~no_facts, cl.clean_money(fact("Foreign"))).alias("foreign"),
-        F.when(~no_facts, cl.clean_money(fact("Worldwide"))).alias("worldwide"),
-        F.when(no_facts, F.lit("no facts")).otherwise(F.col("error")).alias("error"))
+        # The grosses have a box of their own, which a page without facts may hold.
+        cl.clean_money(fact("Domestic")).alias("domestic"),
+        cl.clean_money(fact("Foreign")).alias("foreign"),
+        cl.clean_money(fact("Worldwide")).alias("worldwide"),
+        F.coalesce("error", F.when(no_facts, F.lit("no facts"))).alias("error"))
     return typed
 
 
@@ -212,8 +214,8 @@ def pager_count(hrefs: Column) -> Column:
 
 def expected_listing_urls(first_pages: DataFrame) -> DataFrame:
     """Every listing URL a bucket should have, from its first page's count."""
-    pages = first_pages.select("bucket", F.explode(F.sequence(F.lit(1), F.col("n_pages")))
-                               .alias("page_no"))
+    pages = (first_pages.where(F.col("n_pages") >= 1)
+             .select("bucket", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page_no")))
     url = F.when(F.col("page_no") == 1,
                  F.concat(F.lit(SITE + "alphabetical.htm?letter="), F.col("bucket"),
                           F.lit("&p=.htm"))) \

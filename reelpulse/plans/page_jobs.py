@@ -154,7 +154,8 @@ def weekly_chart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film: week numbers run 1..n in date order, and gross to date is the
     running sum of weekly gross."""
     rows = box_office_weekly(spark, data_dir)
-    by_week = Window.partitionBy("title_id").orderBy(F.col("week").asc_nulls_last())
+    by_week = Window.partitionBy("title_id").orderBy(F.col("week").asc_nulls_last(),
+                                                     F.col("week_number").asc_nulls_last())
     upto = (Window.partitionBy("title_id").orderBy(F.col("week").asc_nulls_last())
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     checked = rows.select(

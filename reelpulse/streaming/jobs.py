@@ -28,23 +28,30 @@ POST_FILE_BYTES = 60_000_000
 SNAPSHOT_FILE_BYTES = 15_000
 # Messages per micro-batch when reading a topic.
 MESSAGES_PER_BATCH = 1000
-# Replays arrive shortly after the original delivery; duplicates are
-# recognised for this long (of ingest time) after a message was first seen.
-REPLAY_WINDOW = "2 days"
+# What identifies a message, however often it is delivered.
+MESSAGE_KEY = ["topic_partition", "msg_offset"]
+# Message keys per file of the record of counted messages.
+KEYS_PER_FILE = 5_000_000
 
 
-def drop_replays(messages: DataFrame) -> DataFrame:
-    """Keep the first delivery of each (topic_partition, msg_offset).
+def new_messages(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
+    """The messages of a micro-batch that no other batch has landed, once each.
 
-    The de-duplication state is bounded by watermarking on *ingest* time
-    (the micro-batch clock), not on ``received_at``: a message is never
-    dropped for arriving out of order, and a key is forgotten only after
-    ``REPLAY_WINDOW`` of processing time.
+    ``landed`` holds earlier batches as ``batch_id=N`` and is the only memory
+    of them, so a replay is recognised after any delay.  Of it, only keys
+    within the batch's range of offsets are read; a batch that is run again
+    after a failure does not count as landed.
     """
-    return (messages.withColumn("_ingested", F.current_timestamp())
-            .withWatermark("_ingested", REPLAY_WINDOW)
-            .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
-            .drop("_ingested"))
+    spark = batch.sparkSession
+    distinct = msg.distinct_messages(batch)
+    if not srv.table_exists(spark, landed):
+        return distinct
+    ends = batch.agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).first()
+    known = (spark.read.schema("topic_partition INT, msg_offset BIGINT, batch_id BIGINT")
+             .parquet(landed)
+             .where((F.col("batch_id") != batch_id)
+                    & F.col("msg_offset").between(F.lit(ends["low"]), F.lit(ends["high"]))))
+    return distinct.join(known.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
 
 
 def table_stream_path(data_dir: str, name: str) -> str:
@@ -89,15 +96,21 @@ def records_per_file(batch: DataFrame, target_bytes: int, value_col: str = "valu
     return max(1, int(target_bytes // mean))
 
 
+def in_files_of(rows: DataFrame, per_file: int) -> DataFrame:
+    """``rows`` in no more partitions than files of ``per_file`` rows need."""
+    return rows.coalesce(max(1, -(-rows.count() // per_file)))
+
+
 def _land_twice(batch: DataFrame, batch_id: int, roots: list[str], fmt: str,
                 target_bytes: int) -> None:
     """Write one micro-batch under each root as ``batch_id=N`` (overwrite, so a
-    replayed batch lands once)."""
+    replayed batch lands once), in as few files as the target size allows."""
     batch.persist()
     try:
         per_file = records_per_file(batch, target_bytes)
+        files = in_files_of(batch, per_file)
         for root in roots:
-            (batch.write.mode("overwrite").option("maxRecordsPerFile", per_file)
+            (files.write.mode("overwrite").option("maxRecordsPerFile", per_file)
              .format(fmt).save(f"{root}/batch_id={batch_id}"))
     finally:
         batch.unpersist()
@@ -108,19 +121,18 @@ def land_messages(messages: DataFrame, history: str, cache: str, checkpoint: str
                   processing_time: str | None = None) -> StreamingQuery:
     """Land every raw message once into a history and a cache folder.
 
-    Replayed deliveries (same partition and offset) are dropped by
-    :func:`drop_replays`, whose state does not grow with the archive.  Each
-    micro-batch is flushed whole; the checkpoint records the source offsets
-    after each flush.  Every landed message carries its ``kind`` so readers
-    of statuses only can filter at the scan.
+    Replayed deliveries (same partition and offset) are told by the history
+    itself, see :func:`new_messages`.  Each micro-batch is flushed whole; the
+    checkpoint records the source offsets after each flush.  Every landed
+    message carries its ``kind`` so readers of statuses only can filter at
+    the scan.
     """
-    deduped = msg.classify_messages(
-        drop_replays(messages).select("topic_partition", "msg_offset", "msg_id",
-                                      "received_at", "value"))
-    writer = (deduped.writeStream
-              .foreachBatch(lambda df, bid: _land_twice(df, bid, [history, cache], "parquet",
-                                                        target_bytes))
-              .option("checkpointLocation", checkpoint))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = msg.classify_messages(new_messages(batch, batch_id, history))
+        _land_twice(fresh, batch_id, [history, cache], "parquet", target_bytes)
+
+    writer = (messages.select(*MESSAGE_KEY, "msg_id", "received_at", "value").writeStream
+              .foreachBatch(land).option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "30 seconds"))
     return writer.start()
@@ -148,37 +160,61 @@ def daily_mention_totals(posts: DataFrame, dictionary: DataFrame, path: str, wor
                          checkpoint: str) -> StreamingQuery:
     """Running count of tagged posts per (day, title), late posts included.
 
-    The aggregation state (one row per day and title) lives in the
-    checkpoint; each micro-batch emits the *new totals* of the keys it
-    touched and merges them into the table by key.  The dictionary is read
-    when the query starts; restart the query to pick up a new catalog.
+    Each micro-batch is tagged as a batch of its own, so dictionaries of every
+    size work, and its counts are kept under ``work`` by day and batch.  The
+    *new totals* of the days it touched are then merged into the table by
+    key.  The dictionary is read when the query starts; restart the query to
+    pick up a new catalog.
     """
-    tagged = men.tag_mentions(posts.select("created_at", "text"), dictionary)
-    counts = (men.with_post_day(tagged).where(F.col("day").isNotNull())
-              .groupBy("day", "title").agg(F.count("*").alias("mentions")))
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: _merge_totals(df, bid, path, ["day", "title"],
-                                                        ["day"], work))
+    dictionary = dictionary.checkpoint()
+    partials = f"{work}/mention_counts"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = men.daily_mentions(men.tag_mentions(batch, dictionary)).persist()
+        try:
+            # The calendar bounds the number of days.
+            days = [r["day"] for r in counts.select("day").distinct().collect()]
+            if not days:
+                return
+            (counts.withColumn("batch_id", F.lit(batch_id)).coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "batch_id").parquet(partials))
+        finally:
+            counts.unpersist()
+        totals = (batch.sparkSession.read
+                  .schema("title STRING, mentions BIGINT, day DATE, batch_id BIGINT").parquet(partials)
+                  .where(F.col("day").isin(days))
+                  .groupBy("day", "title").agg(F.sum("mentions").alias("mentions")))
+        _merge_totals(totals, batch_id, path, ["day", "title"], ["day"], work)
+
+    return (posts.select("created_at", "text").writeStream.foreachBatch(count)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def _kind_partials(batch: DataFrame, batch_id: int, path: str) -> None:
-    (batch.groupBy(F.to_date("received_at").alias("day"), "kind")
-     .agg(F.count("*").alias("messages"))
-     .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+def _kind_partials(batch: DataFrame, batch_id: int, path: str, counted: str) -> None:
+    fresh = new_messages(batch, batch_id, counted).persist()
+    try:
+        (msg.classify_messages(fresh).groupBy(F.to_date("received_at").alias("day"), "kind")
+         .agg(F.count("*").alias("messages")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+        (in_files_of(fresh.select(*MESSAGE_KEY), KEYS_PER_FILE)
+         .write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}"))
+    finally:
+        fresh.unpersist()
 
 
 def message_kind_counts(messages: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Distinct messages per arrival day and kind; replays counted once.
 
-    De-duplication is the query's one stateful step; each micro-batch's
-    counts are written under its own ``batch_id`` (idempotent), and readers
-    add them up with :func:`read_kind_counts`.
+    The keys of counted messages are kept beside ``path``, in a folder of the
+    same name with ``-keys`` added; each micro-batch's counts are written
+    under its own ``batch_id`` (idempotent), and readers add them up with
+    :func:`read_kind_counts`.
     """
-    kinds = msg.classify_messages(drop_replays(messages)).select("received_at", "kind")
-    return (kinds.writeStream
-            .foreachBatch(lambda df, bid: _kind_partials(df, bid, path))
+    counted = f"{path.rstrip('/')}-keys"
+    return (messages.select(*MESSAGE_KEY, "msg_id", "received_at", "value").writeStream
+            .foreachBatch(lambda df, bid: _kind_partials(df, bid, path, counted))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -8,6 +8,7 @@ from helpers import catalog_df, film, posts_df, snapshot_line
 from reelpulse.functions.html import page_parts
 from reelpulse.operators import analytics as an
 from reelpulse.operators import mentions as men
+from reelpulse.operators import pages as pg
 from reelpulse.operators import posts as pst
 from reelpulse.sources import snapshots as snap
 from reelpulse.sources.messages import read_posts
@@ -43,6 +44,24 @@ def test_links_inside_deeply_nested_tags_are_found():
     assert [link["text"] for link in parts["links"]] == ["X"]
 
 
+def test_script_text_on_listing_pages_is_left_as_it_is():
+    html = "<script>if (a<b && c) go();</script><p>x &amp; y</p>"
+    assert page_parts(1, html, "listing", with_clean=True)["clean_html"] == html
+
+
+def test_names_left_empty_and_charts_with_empty_rows(spark):
+    players = ('<div class="mp_box"><div class="mp_box_tab">The Players</div><table><tr><td>Actor:</td>'
+               '<td><a>Ann Lee</a>*<br>Bo <b>Ray</b><br>(voice)</td></tr></table></div>')
+    chart = ('<center></center><center>2024<table class="chart-wide"><tr><td>Date</td></tr><tr></tr>'
+             '<tr><td>Jan 5-11</td><td>1</td><td>$10</td></tr></table></center>')
+    pages = spark.createDataFrame([(1, "?id=a.htm", players, "summary"), (2, "?page=weekly&id=a.htm", chart, "weekly")],
+                                  "page_id long, url string, html string, kind string")
+    parts = pg.parts(pages)
+    names = pg.credits(parts.where("kind = 'summary'")).orderBy("pos").collect()
+    assert [(r.role, r.pos, r.name) for r in names] == [("Actors", 0, "Ann Lee"), ("Actors", 1, "Bo"), ("Actors", 2, "Ray")]
+    assert sorted((r.gross or 0) for r in pg.weekly_rows(parts.where("kind = 'weekly'")).collect()) == [0, 10]
+
+
 def test_thread_of_replies_beside_many_first_posts(spark):
     posts = posts_df(spark, [{"id": i, "in_reply_to_status_id": None} for i in range(50)]
                      + [{"id": 100, "in_reply_to_status_id": 3}, {"id": 101, "in_reply_to_status_id": 100},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from compare import rows_of, same_rows
@@ -106,10 +107,32 @@ def test_message_kinds_and_latest_catalog(spark, data_dir, tmp_path):
     assert ok, why
 
 
-def test_tag_on_stream_uses_same_plan(spark, data_dir):
-    dictionary = fl.dictionary(spark, data_dir)
+def test_stream_with_a_dictionary_too_large_to_ship(spark, data_dir, tmp_path, monkeypatch):
+    expected = rows_of(fl.daily_counts(spark, data_dir))
+    monkeypatch.setattr(men, "MAX_SHIPPED_TITLES", 10)
     stream = st.file_stream(spark, st.table_stream_path(data_dir, "posts"), "posts")
-    assert men.tag_mentions(stream.select("text"), dictionary).isStreaming
+    st.daily_mention_totals(stream, fl.dictionary(spark, data_dir), str(tmp_path / "totals"),
+                            str(tmp_path / "work"), str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "totals")).select("day", "title", "mentions")
+    ok, why = same_rows(rows_of(got), expected)
+    assert ok, why
+
+
+def test_a_later_run_recognises_replays_and_writes_one_small_file(spark, tmp_path):
+    # Made-up messages; the second delivery comes a month later, with two new ones.
+    start = dt.datetime(2024, 3, 1)
+    for run, (first, last, days) in enumerate(((0, 500, 0), (200, 502, 30))):
+        rows = [(i, 0, i, start + dt.timedelta(days=days), f'{{"id":{i},"text":"x"}}') for i in range(first, last)]
+        (spark.createDataFrame(rows, "msg_id long, topic_partition int, msg_offset long, received_at timestamp, value string")
+         .repartition(4).write.parquet(str(tmp_path / "source" / f"run-{run}")))
+        stream = st.file_stream(spark, f"{tmp_path}/source/run-*/*.parquet", "stream_messages")
+        st.land_messages(stream, str(tmp_path / "h"), str(tmp_path / "c"), str(tmp_path / "ckpt")).awaitTermination()
+        st.message_kind_counts(stream, str(tmp_path / "kinds"), str(tmp_path / "ckpt-kinds")).awaitTermination()
+        assert len(list((tmp_path / "h" / f"batch_id={run}").glob("*.parquet"))) == 1
+    landed = spark.read.parquet(str(tmp_path / "c"))
+    assert sorted(r.msg_offset for r in landed.select("msg_offset").collect()) == list(range(502))
+    counts = {r.day: r.messages for r in st.read_kind_counts(spark, str(tmp_path / "kinds")).collect()}
+    assert counts == {dt.date(2024, 3, 1): 500, dt.date(2024, 3, 31): 2}
 
 
 def test_back_dated_snapshot_recomputes_later_days(spark, data_dir, tmp_path):
