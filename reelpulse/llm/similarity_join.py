@@ -40,7 +40,7 @@ from reelpulse.session import ship_package
 
 #: Pivot documents per region in the first round, at most; each further round takes GROWTH times as many.
 PIVOTS = 4
-GROWTH = 32
+GROWTH = 8
 #: 64-bit numbers in a document's sketch.
 SKETCH = 8
 
