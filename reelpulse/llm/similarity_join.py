@@ -13,9 +13,10 @@ the whole corpus.  Space is divided in two steps instead.
   needs no comparison among itself.  The region is joined again with new
   pivots until every pair is compared or connected.
 
-Before two documents are compared, their sketches are: a bit per residue of
-the shingles' hashes, set if an odd number of them has it.  Sketches never
-differ in more bits than the sets in shingles, so no similar pair is lost.
+Two documents meet only if they can link: by their lengths, by how many
+shingles each has before the pivot in the order of rarity, and by their
+sketches, a bit per residue of the shingles' hashes, set if an odd number of
+them has it.  None of these rules out a similar pair.
 
 Large groups of copies thus cost a few comparisons per document, not one per
 pair.  No region is ever gathered in one task.
@@ -30,7 +31,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm.common import broadcast_if_small, documents, stored
@@ -43,6 +44,10 @@ PIVOTS = 4
 GROWTH = 8
 #: 64-bit numbers in a document's sketch.
 SKETCH = 8
+#: Sets that may hold a shingle for it to be rare.
+RARE = 20
+#: How many sets hold a shingle, and the shingle.
+HELD = "array<struct<holders:bigint,pivot:bigint>>"
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -50,62 +55,100 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's set: ``node`` (its hash), ``n``, ``sketch``, and the shingles that may become pivots.
-
-    How common a shingle is gets counted only for a fixed part of all hashes,
-    ``counted``.  It is usually larger than the number of pivots that a
-    document needs; where it is not, ``more`` has the rest.
-    """
-    part = np.uint64(int((1 << 64) * 1.35 * (100 - percent) / 100))
-
+    """Each row's set: ``node`` (its hash), ``n``, ``sketch``, and the shingles in the first part of all hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, sketches, counted, more = [], [], [], [], []
+            nodes, sizes, sketches, counted = [], [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), words)
-                needed = len(found) * (100 - percent) // 100 + 1 if len(found) else 0
-                split = int(np.searchsorted(found, part))
                 nodes.append(int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True))
                 sizes.append(len(found))
                 odd = np.bincount((found % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
                 sketches.append(_signed(np.packbits(odd.astype(np.uint8)).view(np.uint64)))
-                counted.append(_signed(found[:split]))
-                more.append(_signed(found[split:max(split, needed)]))
-            lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32), pa.concat_arrays(x))
-                     for x in (sketches, counted, more) if x]
+                counted.append(_signed(found[:np.searchsorted(found, _first_part(percent))]))
             if nodes:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), *lists],
-                    names=["doc_id", "node", "n", "sketch", "counted", "more"])
-
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, node bigint, n int, sketch array<bigint>, "
-                                "counted array<bigint>, more array<bigint>")
-
-
-def _regions(unique: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``pivot`` (a shingle), ``node`` and ``n`` for all regions of more than one set."""
-    rows = unique.select("node", "n", F.size("counted").alias("all"), F.explode("counted").alias("pivot"))
-    shared = rows.groupBy("pivot").agg(F.count("*").alias("holders")).filter("holders > 1")
-    needed = F.floor(F.col("n") * (100 - percent) / 100) + 1
-    # Shingles that nobody else has come first and need no region.
-    open_places = F.greatest(needed - (F.col("all") - F.size("common")), F.lit(0)).cast("int")
-    rare = (rows.join(shared, "pivot").groupBy("node", "n", "all")
-            .agg(F.sort_array(F.collect_list(F.struct("holders", "pivot"))).alias("common"))
-            .select("node", "n", F.explode(F.slice("common", F.lit(1), open_places)["pivot"]).alias("pivot")))
-    regions = stored(rare.union(unique.select("node", "n", F.explode("more").alias("pivot"))))
+                    [batch.column("doc_id"), batch.column("row"), pa.array(nodes, pa.int64()),
+                     pa.array(sizes, pa.int32()), _lists(sketches), _lists(counted)],
+                    names=["doc_id", "row", "node", "n", "sketch", "counted"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {id_type}, row bigint, node bigint, n int, sketch array<bigint>, "
+                                "counted array<bigint>")
+
+
+def _first_part(percent: int) -> np.uint64:
+    """Hashes below this are counted for all sets: usually more of a set than the pivots it needs."""
+    return np.uint64(min(1.35 * (100 - percent) / 100, 0.99) * (1 << 64))
+
+
+def _lists(arrays: list[pa.Array]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), pa.concat_arrays(arrays))
+
+
+def _texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """One text for each ``node`` of ``sets``, which names the ``row`` that has it."""
+    return stored(docs.select("row", "text").join(broadcast_if_small(sets.select("row", "node")), "row")
+                  .groupBy("node").agg(F.first("text").alias("text")))
+
+
+def _other_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows of ``node`` and ``pivot`` for the shingles that ``_sets`` leaves out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(batch.column("node"), batch.column("text")):
+                found = shingle_set(text.as_py(), words)
+                others = _signed(found[np.searchsorted(found, _first_part(percent)):])
+                yield pa.RecordBatch.from_arrays([pa.repeat(node, len(others)), others], names=["node", "pivot"])
+
+    return texts.mapInArrow(run, "node bigint, pivot bigint")
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """For each ``node``, those of its pivots that others have too, as ``common``: how many hold it, and the pivot."""
+    holders = rows.groupBy("pivot").agg(F.count("*").alias("holders")).filter("holders > 1")
+    return (rows.join(holders, "pivot").groupBy("node")
+            .agg(F.sort_array(F.collect_list(F.struct("holders", "pivot"))).alias("common")))
+
+
+def _regions(unique: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows of ``pivot`` (a shingle), ``node``, ``n`` and ``before`` for all regions of more than one set.
+
+    All sets take their pivots in one order of all shingles: first the rare
+    ones of the first part, then all others, by the number of sets that hold
+    them.  Few sets get to the others, so they are counted for these only.
+    A shingle that nobody else has takes a place but needs no region.
+    ``before`` counts the set's shingles that come earlier in the order.
+    """
+    first = (unique.select("node", "n", "row", F.size("counted").alias("all"),
+                           (F.floor(F.col("n") * (100 - percent) / 100) + 1).alias("needed"))
+             .join(_shared(unique.select("node", F.explode("counted").alias("pivot"))), "node", "left")
+             .withColumn("common", F.coalesce("common", F.array().cast(HELD)))
+             .withColumn("rare", F.filter("common", lambda x: x["holders"] <= RARE))
+             .withColumn("frequent", F.filter("common", lambda x: x["holders"] > RARE))
+             .withColumn("open", (F.col("needed") - F.col("all") + F.size("frequent")).cast("int")))
+    first = stored(first.select("node", "n", "row", "needed", "all", "rare", "frequent", "open"))
+    places = F.when(F.col("open") > 0, F.size("rare")).otherwise(F.greatest(F.col("open") + F.size("rare"), F.lit(0)))
+    alone = F.col("all") - F.size("rare") - F.size("frequent")
+    chosen = first.select("node", "n", alone.alias("alone"), F.posexplode(F.slice("rare", F.lit(1), places)))
+
+    short = first.filter("open > 0")
+    others = stored(_other_shingles(_texts(docs, short), words, percent))
+    alone = F.col("n") - F.col("all") - F.size("others")
+    rest = (short.join(_shared(others).withColumnRenamed("common", "others"), "node", "left")
+            .withColumn("others", F.coalesce("others", F.array().cast(HELD)))
+            .select("node", "n", (F.col("all") - F.size("frequent") + alone).alias("alone"),
+                    F.posexplode(F.slice(F.sort_array(F.concat("frequent", "others")), F.lit(1),
+                                         F.greatest(F.col("open") - alone, F.lit(0)).cast("int")))))
+    regions = stored(chosen.union(rest).select(F.col("col.pivot").alias("pivot"), "node", "n",
+                                               (F.col("alone") + F.col("pos")).alias("before")))
     company = regions.groupBy("pivot").agg(F.count("*").alias("members")).filter("members > 1").select("pivot")
     return stored(regions.join(company, "pivot"))
 
 
-def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose sketches do not rule out that they link."""
-    ends = [sketches.toDF(end, f"n_{end}", f"sketch_{end}") for end in "ab"]
-    differing = reduce(add, (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)))
-    return (pairs.join(ends[0], "a").join(ends[1], "b")
-            .filter(differing * (100 + percent) <= (F.col("n_a").cast("long") + F.col("n_b")) * (100 - percent))
-            .select("a", "b"))
+def _may_link(differing: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can link if at least ``differing`` shingles are in only one of them."""
+    return differing * (100 + percent) <= (n_a.cast("long") + n_b) * (100 - percent)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -142,18 +185,18 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Shingles and sets are told apart by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     sets = stored(_sets(docs, words, percent))
     members = sets.select("doc_id", "node", "n")
     unique = stored(sets.filter("n > 0").groupBy("node")
-                    .agg(*(F.first(c).alias(c) for c in ("n", "sketch", "counted", "more"))))
-    regions = _regions(unique, percent)
+                    .agg(*(F.first(c).alias(c) for c in ("n", "sketch", "counted")), F.min("row").alias("row")))
+    regions = _regions(unique, docs, words, percent)
 
     involved = stored(regions.select("node").distinct())
-    sketches = stored(unique.select("node", "n", "sketch").join(broadcast_if_small(involved), "node"))
-    keepers = stored(members.join(broadcast_if_small(involved), "node").groupBy("node")
-                     .agg(F.min("doc_id").alias("doc_id")))
-    texts = stored(docs.select("doc_id", "text").join(broadcast_if_small(keepers), "doc_id")
-                   .groupBy("node").agg(F.first("text").alias("text")))
+    held = stored(unique.select("node", "n", "sketch", "row").join(broadcast_if_small(involved), "node"))
+    sketches = held.select("node", "sketch")
+    texts = _texts(docs, held)
 
     labels = involved.select("node", F.col("node").alias("label"))
     regions = regions.withColumn("used", F.lit(False))
@@ -169,14 +212,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         placed = placed.join(unfinished, "pivot")
         lot = F.xxhash64("node", F.lit(turn))
         chosen = stored(placed.filter(~F.col("used")).groupBy("pivot", F.pmod(lot, F.lit(PIVOTS * GROWTH ** turn)))
-                        .agg(F.min_by(F.struct("node", "n", "label"), lot).alias("chosen")).select("pivot", "chosen.*"))
-        centres = chosen.toDF("pivot", "centre", "centre_n", "centre_label")
-        pairs = (placed.join(centres, "pivot")
+                        .agg(F.min_by(F.struct("node", "n", "label", "before"), lot).alias("chosen")).select("pivot", "chosen.*"))
+        centres = (chosen.join(sketches, "node")
+                   .select("pivot", *(F.col(c).alias(f"centre_{c}") for c in ("node", "n", "label", "before", "sketch"))))
+        # In the first region that two sets share, all their earlier shingles differ.
+        earlier = F.col("before") + F.col("centre_before")
+        odd = reduce(add, (F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("centre_sketch")[i])) for i in range(SKETCH)))
+        pairs = (placed.join(sketches, "node").join(centres, "pivot")
                  .filter((F.col("label") != F.col("centre_label"))
-                         & (100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n")))
-                 .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+                         & (100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
+                         & _may_link(earlier, F.col("n"), F.col("centre_n"), percent)
+                         & _may_link(odd, F.col("n"), F.col("centre_n"), percent))
+                 .select(F.least("node", "centre_node").alias("a"), F.greatest("node", "centre_node").alias("b"))
                  .distinct())
-        links = stored(_linked(_near(pairs, sketches, percent), texts, words, percent))
+        links = stored(_linked(pairs, texts, words, percent))
         if not links.isEmpty():
             ends = [labels.withColumnsRenamed({"node": end, "label": f"of_{end}"}) for end in "ab"]
             merged = connected_components(links.join(ends[0], "a").join(ends[1], "b")
@@ -184,7 +233,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")
                             .select("node", F.coalesce("merged", "label").alias("label")))
         regions = (placed.join(chosen.select("pivot", "node", F.lit(True).alias("now")), ["pivot", "node"], "left")
-                   .select("pivot", "node", "n", (F.col("used") | F.col("now").isNotNull()).alias("used")))
+                   .select("pivot", "node", "n", "before", (F.col("used") | F.col("now").isNotNull()).alias("used")))
         turn += 1
 
     whole = stored(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
