@@ -233,22 +233,33 @@ def weekly_url(title_id: Column) -> Column:
 
 
 def resolve_requests(requests: DataFrame, index: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each lookup resolved by URL or by title id to a stored page."""
+    """Each lookup resolved by URL or by title id to a stored page.
+
+    Equal lookups are resolved once.  Requests without a lookup, and lookups
+    that name no URL, are set aside before they meet other tables.
+    """
+    asked = requests.select("request_id", "lookup", F.coalesce("view", F.lit("")).alias("view"))
+    named = asked.where(F.col("lookup").isNotNull())
     known = index.select(F.col("title_id").alias("lookup"), F.lit(True).alias("_known"))
     url = (F.when(F.lower("lookup").contains("http"), F.col("lookup"))
            .when(F.col("_known") & (F.col("view") == "summary"), summary_url(F.col("lookup")))
            .when(F.col("_known") & (F.col("view") == "weekly"), weekly_url(F.col("lookup"))))
-    resolved = (requests.join(known, "lookup", "left")
-                .select("request_id", url.alias("url")))
+    urls = (named.select("lookup", "view").distinct().join(known, "lookup", "left")
+            .select("lookup", "view", url.alias("url")).where(F.col("url").isNotNull()))
     stored = (pages.where(F.col("http_status") == 200)
               .groupBy("url")
               .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
-    return (resolved.join(stored, "url", "left")
-            .select("request_id", "url",
-                    F.when(F.col("url").isNull(), F.lit("invalid"))
-                    .when(F.col("page_id").isNull(), F.lit("missing"))
-                    .otherwise(F.lit("ok")).alias("status"),
-                    "page_id"))
+    # Written out, so that a popular lookup's requests can be split over tasks.
+    found = urls.join(stored, "url", "left").checkpoint()
+    status = (F.when(F.col("url").isNull(), F.lit("invalid"))
+              .when(F.col("page_id").isNull(), F.lit("missing"))
+              .otherwise(F.lit("ok")))
+    resolved = (named.join(found, ["lookup", "view"], "left")
+                .select("request_id", "url", status.alias("status"), "page_id"))
+    blank = asked.where(F.col("lookup").isNull()).select(
+        "request_id", F.lit(None).cast("string").alias("url"), F.lit("invalid").alias("status"),
+        F.lit(None).cast(pages.schema["page_id"].dataType).alias("page_id"))
+    return resolved.unionByName(blank)
 
 
 def snake_case(key: Column) -> Column:
