@@ -46,9 +46,10 @@ DISGUISES = re.compile(
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<digits>\b(?:plus\s+)?{_WORD}(?:[\s-]+{_WORD}){{{LEAST_SPELLED - 1},}}\b)"
     r"|(?P<gone>[\u200b-\u200d\u2060\ufeff\u00ad]+)", re.IGNORECASE)
-#: Characters without which a text has no identifier, plain or disguised (RE2 syntax).
-POSSIBLE = (r"[0-9@\x{0370}-\x{04ff}\x{0500}-\x{052f}\x{0660}-\x{0669}\x{06f0}-\x{06f9}\x{0966}-\x{096f}"
-            r"\x{ff01}-\x{ff5e}\x{1d7ce}-\x{1d7ff}]|(?i:\bdot\b)|(?i:\b" + _WORD + r"[\s-]+" + _WORD + r"[\s-]+" + _WORD + r"\b)")
+#: What every text with an identifier has, plain or disguised (RE2 syntax, where \W is all but ASCII letters, digits and
+#: underscores): a digit, an "@", a character that may stand for a Latin one, a disguised "at" or dot, or spelled digits.
+POSSIBLE = (r"[0-9@ªº¹²³\x{017f}-\x{1fff}\x{2024}\x{2070}-\x{10ffff}]"
+            r"|(?i:\bdot\b|[\[({<]\W*(?:at|\.)\W*[\])}>]|\b" + r"\W+".join([_WORD] * 3) + r"\b)")
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -124,6 +127,26 @@ def test_personal_data_is_found_in_disguise(spark, odd_docs, no_docs):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_each_disguise_is_found_in_a_text_without_any_other_sign(spark):
+    # Made-up addresses and numbers.
+    cases = ["jane.roe (at) example.com", "jane.roe [at] example[.]com", "jane.roe { AT } example.com", "jane.roe at example(.)com",
+             "jane.roe (\u0430t) example.com", "jane.roe\uff20example.com", "jane.roe\ufe6bexample.com",
+             *("+880 1712 345678".translate({48 + n: zero + n for n in range(10)}) for zero in (0x9e6, 0xe50, 0xbe6, 0x1d7ce)),
+             "+\u2463\u2463 \u2461\u2461 \u2460\u2460\u2460\u2460 \u2462\u2462\u2462\u2462",
+             "+one\u00a0four one five five five five zero one two three"]
+    docs = spark.createDataFrame([(i, f"write to {t} soon") for i, t in enumerate(cases)], "doc_id int, text string")
+    found = [r.disguised.split(":")[1:] for r in sorted(personal_data.personal_data(docs).collect())]
+    assert found[:-1] == [["9", str(9 + len(t))] for t in cases[:-1]]
+    assert found[-1][1:] == [str(9 + len(cases[-1]))]
+
+
+def test_no_character_that_stands_for_a_latin_one_is_passed_over():
+    telling = set("@.[](){}<>" + string.digits + string.ascii_letters)
+    chars = [c for c in map(chr, [*range(0x80, 0xd800), *range(0xe000, 0x110000)])
+             if personal_data.normalise(c)[0] in telling]
+    assert len(chars) > 1000 and pc.all(pc.match_substring_regex(pa.array(chars), personal_data.POSSIBLE)).as_py()
+
+
 def test_leaks_survive_substitutions(spark, odd_docs, no_docs, prose):
     items = spark.createDataFrame([(1, " ".join(prose[4].split()[:30])), (2, None), (3, "too short"), (4, prose[2])],
                                   "item_id int, text string")
