@@ -34,18 +34,33 @@ DIGIT_WORDS = {word: str(n) for n, words in enumerate((
     "zero null zéro cero", "one eins un uno", "two zwei deux dos", "three drei trois tres",
     "four vier quatre cuatro", "five fünf cinq cinco", "six sechs seis", "seven sieben sept siete",
     "eight acht huit ocho", "nine neun neuf nueve")) for word in words.split()}
-#: Spelled digits in a row below which they are ordinary words.
+#: Spelled digits in a row below which they are ordinary words, unless they complete an address or number.
 LEAST_SPELLED = 7
 
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-#: What is rewritten: an "at" in brackets, or bare before a domain with a disguised dot; such dots;
-#: rows of spelled digits; invisible characters.
-DISGUISES = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+{_DOT}\w))"
-    rf"|(?P<dot>{_DOT})"
-    rf"|(?P<digits>\b(?:plus\s+)?{_WORD}(?:[\s-]+{_WORD}){{{LEAST_SPELLED - 1},}}\b)"
-    r"|(?P<gone>[\u200b-\u200d\u2060\ufeff\u00ad]+)", re.IGNORECASE)
+
+
+def _disguises(least: int) -> re.Pattern[str]:
+    """What is rewritten.
+
+    An "at" in brackets, or bare before a domain with a disguised dot; such
+    dots; rows of ``least`` spelled digits; invisible characters.
+    """
+    return re.compile(
+        rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+{_DOT}\w))"
+        rf"|(?P<dot>{_DOT})"
+        rf"|(?P<digits>\b(?:plus\s+)?{_WORD}(?:[\s-]+{_WORD}){{{least - 1},}}\b"
+        + (r"|\bplus\s+(?=[0-9]))" if least == 1 else ")") +
+        r"|(?P<gone>[\u200b-\u200d\u2060\ufeff\u00ad]+)", re.IGNORECASE)
+
+
+DISGUISES = _disguises(LEAST_SPELLED)
+#: Also single spelled digits, and a "plus" before written ones.
+ALL_SPELLED = _disguises(1)
+SPELLED = re.compile(rf"\b{_WORD}\b", re.IGNORECASE)
+#: What may stand beside a complete number without being part of it.
+BESIDE = re.compile(rf"\W*(?:{_WORD})?\W*", re.IGNORECASE)
 #: What every text with an identifier has, plain or disguised (RE2 syntax, where \W is all but ASCII letters, digits and
 #: underscores): a digit, an "@", a character that may stand for a Latin one, a disguised "at" or dot, or spelled digits.
 POSSIBLE = (r"[0-9@ªº¹²³\x{017f}-\x{1fff}\x{2024}\x{2070}-\x{10ffff}]"
@@ -88,9 +103,13 @@ def _plain(char: str) -> str:
     return same if len(same) == 1 and same < "\x80" else char
 
 
-def normalise(text: str) -> tuple[str, list[int], list[int]]:
-    """``text`` without disguises, and the source start and end of each of its characters."""
-    text = "".join(map(_plain, text.translate(LOOK_ALIKES)))
+def latin(text: str) -> str:
+    """``text`` with each character that stands for a Latin one replaced by it."""
+    return text if text.isascii() else "".join(map(_plain, text.translate(LOOK_ALIKES)))
+
+
+def normalise(text: str, disguises: re.Pattern[str]) -> tuple[str, list[int], list[int]]:
+    """A ``latin`` text without ``disguises``, and the source start and end of each of its characters."""
     parts: list[str] = []
     starts: list[int] = []
     ends: list[int] = []
@@ -101,7 +120,7 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
         ends.extend(range(start + 1, start + len(piece) + 1) if end is None else [end] * len(piece))
 
     at = 0
-    for m in DISGUISES.finditer(text):
+    for m in disguises.finditer(text):
         put(text[at:m.start()], at)
         at = m.end()
         if m.lastgroup == "digits":
@@ -113,14 +132,31 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
     return "".join(parts), starts, ends
 
 
-def disguised(text: str) -> Iterator[Span]:
-    """Identifiers that only the normalised text shows, as spans of ``text``."""
-    plain, starts, ends = normalise(text)
-    if plain != text:
-        for start, kind, end in find(plain):
-            begin, stop = starts[start], ends[end - 1]
-            if text[begin:stop] != plain[start:end]:
-                yield begin, kind, stop
+def disguised(text: str, spans: list[Span]) -> set[Span]:
+    """Identifiers that only the normalised text shows, besides the plain ``spans``.
+
+    Short rows of spelled digits count where they make an IP address or a
+    number.  A single one beside a number that is complete without it ("call
+    +1 415 555 0123 one day") is an ordinary word.
+    """
+    same = latin(text)
+
+    def hidden(disguises: re.Pattern[str]) -> Iterator[Span]:
+        plain, starts, ends = normalise(same, disguises)
+        if plain != text:
+            for start, kind, end in find(plain):
+                begin, stop = starts[start], ends[end - 1]
+                if text[begin:stop] != plain[start:end]:
+                    yield begin, kind, stop
+
+    found = set(hidden(DISGUISES))
+    if SPELLED.search(same):
+        known = found.union(spans)
+        found.update((begin, kind, stop) for begin, kind, stop in hidden(ALL_SPELLED)
+                     if KINDS[kind] != "email" and SPELLED.search(same, begin, stop)
+                     and not any(k == kind and begin <= start and end <= stop and BESIDE.fullmatch(same, begin, start)
+                                 and BESIDE.fullmatch(same, end, stop) for start, k, end in known))
+    return found.difference(spans)
 
 
 def _listed(spans: list[Span]) -> str:
@@ -146,7 +182,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                 text = texts[i].as_py()
                 spans = list(find(text))
                 plain[i] = _listed(spans)
-                hidden[i] = _listed(list(set(disguised(text)).difference(spans)))
+                hidden[i] = _listed(list(disguised(text, spans)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(plain, pa.string()),
                                               pa.array(hidden, pa.string())], names=["doc_id", "plain", "disguised"])
 

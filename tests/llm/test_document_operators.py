@@ -140,10 +140,25 @@ def test_each_disguise_is_found_in_a_text_without_any_other_sign(spark):
     assert found[-1][1:] == [str(9 + len(cases[-1]))]
 
 
+def test_short_rows_of_spelled_digits():
+    # Made-up addresses and numbers.
+    whole = ["one nine two dot one six eight dot zero dot one", "one nine two.one six eight.zero.one", "192 dot one six eight dot 0 dot 1",
+             "+1 four one five 555 0123", "plus 1 415 555 zero one two three", "+four four 20 seven nine four six 0018",
+             "4111 one one one one 1111 1111", "4111 1111 1111 111 one"]
+    for case in whole:
+        text = f"it is {case}, they say"
+        assert [text[a:b] for a, _, b in personal_data.disguised(text, list(personal_data.find(text)))] == [case]
+    for text in ("call +1 415 555 0123 one day", "card 4111 1111 1111 1111 six times", "plus 100 000 000 more", "one. Two. Three. Four",
+                 "two nine nine dot one dot one dot one", "host 10.0.0.7 one of nine", "info@one.example.com or one two@example.com"):
+        assert not personal_data.disguised(text, list(personal_data.find(text)))
+    text = "card \uff14111 1111 1111 1111 one day"
+    assert personal_data.disguised(text, []) == {(5, 2, 24)}
+
+
 def test_no_character_that_stands_for_a_latin_one_is_passed_over():
     telling = set("@.[](){}<>" + string.digits + string.ascii_letters)
     chars = [c for c in map(chr, [*range(0x80, 0xd800), *range(0xe000, 0x110000)])
-             if personal_data.normalise(c)[0] in telling]
+             if personal_data.latin(c) in telling]
     assert len(chars) > 1000 and pc.all(pc.match_substring_regex(pa.array(chars), personal_data.POSSIBLE)).as_py()
 
 
