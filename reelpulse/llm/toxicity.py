@@ -31,9 +31,13 @@ STEMS = (4, 5, 6, 7)
 VOTERS = 200
 FEATURES = 2000
 #: A token tells something if its share of toxic texts is this many standard deviations above the mean,
-#: if at least PURE of its texts are toxic, and if it is in COVER of all toxic texts.
+#: if at least PURE of its texts are toxic, and if these are LEAST or more.
 NOTICEABLE = 5
 PURE = 0.8
+LEAST = 3
+#: Standard deviations suffice that LEAST purely toxic texts reach, if chance hardly does (CHANCE), or that
+#: COVER of all toxic texts reach, where there are few.
+CHANCE = 4
 COVER = 0.02
 #: Correlation within a class from which two voters count as one opinion.
 REPEATS = 0.6
@@ -100,9 +104,10 @@ def telling(docs: list[set[str]], toxic: np.ndarray, most: int) -> dict[str, flo
             entry[1] += p
     mean = float(toxic.mean())
     spread = max(mean * (1 - mean), 1e-9)
-    least = max(3.0, COVER * float(toxic.sum()))
-    strength = {t: z for t, (n, p) in found.items() if p >= least - 0.5 and p >= PURE * n
-                and (z := (p - n * mean) / (n * spread) ** 0.5) >= min(NOTICEABLE, (least * (1 - mean) / mean) ** 0.5)}
+    reached, covering = ((n * (1 - mean) / mean) ** 0.5 for n in (LEAST, max(LEAST, COVER * float(toxic.sum()))))
+    enough = min(NOTICEABLE, max(CHANCE, reached), covering)
+    strength = {t: z for t, (n, p) in found.items() if p >= LEAST - 0.5 and p >= PURE * n
+                and (z := (p - n * mean) / (n * spread) ** 0.5) >= enough}
     chosen: dict[str, float] = {}
     covered: set[str] = set()
     for t in sorted(strength, key=lambda t: (-strength[t], t)):

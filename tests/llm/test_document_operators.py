@@ -229,3 +229,10 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, prose):
     assert toxicity.without_toxic(odd_docs, model).count() == odd_docs.count()
     none = toxicity.learn(no_docs, labels.limit(0), F.lit(True))
     assert toxicity.scores(no_docs, none).count() == 0
+
+
+def test_rare_words_of_toxic_texts_tell_something():
+    # Made-up toxic texts: each of the insults "z00" to "z99" is in one of a hundred.
+    docs = [{f"word{i % 50}", f"z{i % 100:02}"} if i < 2000 else {f"word{i % 50}"} for i in range(4000)]
+    toxic = np.arange(4000) < 2000
+    assert {f"z{i:02}" for i in range(100)} <= toxicity.telling(docs, toxic.astype(float), 200).keys()
