@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reelpulse.llm.common import broadcast_if_small, documents
 
 #: Masks over twelve consecutive words: 1 compares the word, 0 ignores it.
-MASKS = ("111010011011", "110101100111", "101110101101")
+#: Whichever two words of a stretch of thirteen differ, one of the masks ignores both.
+MASKS = ("111010011011", "110101100111", "101110101101", "010011111001", "100111010101", "101100111010")
 SPAN = len(MASKS[0])
 #: Words of the stretch that has to agree, or all words of a shorter item.
 STRETCH = 13

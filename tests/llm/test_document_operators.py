@@ -6,6 +6,7 @@ import os
 import string
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +175,14 @@ def test_leaks_survive_substitutions(spark, odd_docs, no_docs, prose):
     assert decontamination.leaks(no_docs, items).count() == 0
 
 
+def test_any_two_words_of_a_short_item_may_differ(spark, prose):
+    item = prose[4].split()[:13]
+    changed = [" ".join("CHANGED" if i in pair else w for i, w in enumerate(item)) for pair in combinations(range(13), 2)]
+    docs = spark.createDataFrame([(i, f"{prose[5]} {t} {prose[6]}") for i, t in enumerate(changed)], "doc_id int, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    assert sorted((r.doc_id, r.matched) for r in found.collect()) == [(i, 11) for i in range(78)]
+
+
 def groups_by_brute_force(rows, words, percent):
     sets = [(i, set(shingle_set(t, words).tolist())) for i, t in rows]
     group = list(range(len(sets)))
