@@ -244,13 +244,18 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group of ``similar_groups``, with all its columns.
+    """One document of each group of ``similar_groups``, with all its columns.
 
-    Rows that repeat this id are all kept.
+    It is the one with the smallest id, where a null comes last; of rows that
+    repeat this id, one stays.
     """
-    dropped = (similar_groups(docs, words, percent).filter("doc_id != component_id")
-               .select("doc_id").distinct().checkpoint())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    # Stored, so that each row has the same key whenever it is read.
+    place = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", F.monotonically_increasing_id().alias("key"))
+    keyed = stored(docs.select(place.alias("doc_id"), "text", F.struct(*docs.columns).alias("whole")))
+    dropped = (similar_groups(keyed, words, percent).filter("doc_id != component_id")
+               .select(F.col("doc_id.key").alias("key")).checkpoint())
+    return (keyed.withColumn("key", F.col("doc_id.key")).join(broadcast_if_small(dropped), "key", "left_anti")
+            .select("whole.*"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

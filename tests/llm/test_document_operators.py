@@ -211,6 +211,14 @@ def test_similar_groups(spark, odd_docs, no_docs, prose):
     assert similarity_join.similar_groups(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, prose):
+    rows = [(1, prose[0]), (1, prose[0]), (2, prose[0]), (None, prose[1]), (None, prose[1]), (3, prose[1]), (4, None), (4, None),
+            (1, prose[2]), (None, prose[3]), (None, prose[3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    want = Counter([(1, prose[0]), (3, prose[1]), (None, prose[3]), (4, None), (4, None), (1, prose[2])])
+    assert Counter(map(tuple, similarity_join.one_per_group(docs).collect())) == want
+
+
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     words = {"en": "the and of with that from have this", "de": "der und von mit dass aus haben dieser",
              "fr": "le et de avec que depuis avoir cette", "es": "el y con que desde tener esta muy"}
