@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.schemas import SERVING
+from reelpulse.session import remove_own_folder
 
 SERVING_KEY = ["moviename", "year", "month", "day"]
 SERVING_COLUMNS = [f.name for f in SERVING.fields]
@@ -120,15 +121,7 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
     (cluster(staged) if cluster else staged).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).parquet(path)
-    _remove_own_folder(spark, own)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder created by this process in this call."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
-        .delete(hadoop_path, True)
+    remove_own_folder(spark, own)
 
 
 def upsert(spark: SparkSession, rows: DataFrame, path: str, staging: str,

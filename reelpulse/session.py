@@ -65,6 +65,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/reelpulse/{job}/run-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller created in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable in Python workers (like ``--py-files``).
 
