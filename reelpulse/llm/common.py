@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.session import run_folder
+from reelpulse.session import remove_own_folder, run_folder
 
 #: A word is a run of characters other than space, tab and the line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,6 +38,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+#: For each open ``removed_after`` block, the folders that ``stored`` wrote in it.
+_WRITTEN: list[list[str]] = []
+
+
 def stored(table: DataFrame) -> DataFrame:
     """The table as written to the shared folder and read back.
 
@@ -42,5 +49,21 @@ def stored(table: DataFrame) -> DataFrame:
     statistics, and the columns are compressed.
     """
     path = run_folder(table.sparkSession, "stored")
+    if _WRITTEN:
+        _WRITTEN[-1].append(path)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def removed_after(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``stored`` writes in this block when it ends.
+
+    What leaves the block must be written out by then, as a checkpoint is.
+    """
+    _WRITTEN.append([])
+    try:
+        yield
+    finally:
+        for path in _WRITTEN.pop():
+            remove_own_folder(spark, path)

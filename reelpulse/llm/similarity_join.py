@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.common import broadcast_if_small, documents, stored
+from reelpulse.llm.common import broadcast_if_small, documents, removed_after, stored
 from reelpulse.llm.components import connected_components
 from reelpulse.llm.shingle_sets import intersection, shingle_set
 from reelpulse.session import ship_package
@@ -251,9 +251,10 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     # Stored, so that each row has the same key whenever it is read.
     place = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", F.monotonically_increasing_id().alias("key"))
-    keyed = stored(docs.select(place.alias("doc_id"), "text", F.struct(*docs.columns).alias("whole")))
-    dropped = (similar_groups(keyed, words, percent).filter("doc_id != component_id")
-               .select(F.col("doc_id.key").alias("key")).checkpoint())
+    keyed = stored(docs.select(place.alias("doc_id"), F.struct(*docs.columns).alias("whole")))
+    with removed_after(docs.sparkSession):
+        dropped = (similar_groups(keyed.select("doc_id", "whole.text"), words, percent)
+                   .filter("doc_id != component_id").select(F.col("doc_id.key").alias("key")).checkpoint())
     return (keyed.withColumn("key", F.col("doc_id.key")).join(broadcast_if_small(dropped), "key", "left_anti")
             .select("whole.*"))
 

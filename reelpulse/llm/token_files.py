@@ -13,19 +13,24 @@ A file is a Parquet file whose rows are blocks of consecutive documents:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelpulse.llm.common import documents
-from reelpulse.llm.pieces import MARK, Pieces, slices
+from reelpulse.llm.pieces import MARK, REMEMBERED, Pieces, slices
 from reelpulse.session import run_folder, ship_package
 
 #: Tokens after which a block ends; a longer document has a block of its own.
@@ -56,9 +61,77 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
+class Words(Pieces):
+    """Maps words to the bytes of their ids.
+
+    Invented and misspelt words are mostly new, but made of parts that are
+    not: ``well-known!`` is four parts.  For a word of plain characters, the
+    tokenizer's own pattern finds the parts, and only new parts are merged.
+    Other words, and all words of a tokenizer that works otherwise, are
+    encoded as texts.
+
+    When half the memory is full, the other half is forgotten, so that words
+    in use stay.
+    """
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path, np.ndarray.tobytes, f" {MARK} ")
+        self.older: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        pattern = _lower_case_parts(json.loads(self.tokenizer.to_str()))
+        self.parts_of = regex.compile(f"{pattern}|\\n") if pattern else None
+        self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def learn(self, pieces: set[str], prefix: str = "") -> None:
+        new = pieces.difference(self)
+        if len(self) + len(new) > REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+            new = pieces
+        self.update((word, self.older[word]) for word in new if word in self.older)
+        new = new.difference(self)
+        plain = [w for w in new if _PLAIN(w) and not self.apart.search(w)] if self.parts_of and not prefix else []
+        found = self.parts_of.findall("\n".join([*plain, ""]).lower()) if plain else []
+        self._merge({*found})
+        self.update(zip(plain, b"".join(map(self.parts.__getitem__, found)).split(_NO_ID)))
+        if len(plain) < len(new):
+            super().learn(new.difference(plain), prefix)
+
+    def _merge(self, parts: set[str]) -> None:
+        new = parts.difference(self.parts)
+        if len(self.parts) + len(new) > REMEMBERED:
+            self.parts.clear()
+            new = parts
+        self.parts["\n"] = _NO_ID
+        merge = self.tokenizer.model.tokenize
+        for part in new - {"\n"}:
+            shown = part if part.isascii() else self.bytes_of.pre_tokenize_str(part)[0][0]
+            self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in merge(shown)])
+
+
+#: Stands between words, as no four bytes of ids below 2**24 do.
+_NO_ID = b"\xff" * 4
+#: Words of characters that normalising only lower-cases: printable ASCII and most of the Latin letters beyond it.
+_PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017e]+").fullmatch
+
+
+def _lower_case_parts(tokenizer: dict) -> str | None:
+    """The pattern of the parts of lower-cased words, if that is how the tokenizer finds them."""
+    normalizer, splitter = tokenizer["normalizer"] or {}, tokenizer["pre_tokenizer"] or {}
+    steps = {s["type"] for s in normalizer.get("normalizers", [])}
+    splits = splitter.get("pretokenizers", [])
+    if (tokenizer["model"]["type"] != "BPE" or not {"Lowercase"} <= steps <= {"NFC", "Replace", "Lowercase"}
+            or [s["type"] for s in splits] != ["Split", "ByteLevel"]
+            or any(s["type"] == "Replace" and s["pattern"] != {"Regex": r"\s+"} for s in normalizer["normalizers"])
+            or (splits[0]["behavior"], splits[0]["invert"]) != ("Removed", True)
+            or splits[1]["add_prefix_space"] or splits[1]["use_regex"]):
+        return None
+    return splits[0]["pattern"].get("Regex")
+
+
 @cache
-def _pieces(path: str) -> Pieces:
-    return Pieces(path, np.ndarray.tobytes, f" {MARK} ")
+def _pieces(path: str) -> Words:
+    return Words(path)
 
 
 def encode(texts: list[str], path: str) -> Iterator[bytes]:
@@ -71,26 +144,30 @@ def encode(texts: list[str], path: str) -> Iterator[bytes]:
             yield b"".join(map(pieces.__getitem__, cut))
 
 
-def _draft(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """Token ids of each document, in any order."""
+def _draft(docs: DataFrame, path: str, end_id: int, width: str) -> DataFrame:
+    """Token ids of each document as integers of type ``width``, in any order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         end = np.array([end_id], dtype="<u4").tobytes()
+
+        def narrow(ids: bytes) -> bytes:
+            return np.frombuffer(ids + end, dtype="<u4").astype(width).tobytes()
+
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            ids = pa.array((x + end for x in encode(texts, path)), pa.large_binary())
+            ids = pa.array(map(narrow, encode(texts, path)), pa.large_binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary())], names=["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def _frequencies(draft: DataFrame) -> DataFrame:
+def _frequencies(draft: DataFrame, width: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(counts))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype=width), minlength=len(counts))
                 found[:len(counts)] += counts
                 counts = found
         tokens = np.flatnonzero(counts)
@@ -110,10 +187,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    _draft(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(f"{folder}/draft")
+    largest = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
+    width = "<u2" if largest < 1 << 16 else "<u4"
+    _draft(docs, tokenizer_path, end_id, width).write.option("compression", "zstd").parquet(f"{folder}/draft")
     draft = spark.read.parquet(f"{folder}/draft")
     # One row per token of the vocabulary, whatever the corpus.
-    ranked = _frequencies(draft).orderBy(F.desc("n"), "token").toArrow()
+    ranked = _frequencies(draft, width).orderBy(F.desc("n"), "token").toArrow()
     tokens = ranked.column("token").to_numpy()
     rank_of = np.zeros(int(tokens.max(initial=0)) + 1, dtype="<u4")
     rank_of[tokens] = np.arange(len(tokens))
@@ -132,7 +211,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                held.append((doc_id, np.frombuffer(ids.as_py(), dtype="<u4")))
+                held.append((doc_id, np.frombuffer(ids.as_py(), dtype=width)))
                 size += len(held[-1][1])
                 if size >= BLOCK_TOKENS:
                     yield packed()
