@@ -2,9 +2,12 @@
 
     python -m reelpulse JOB DATA_DIR OUTPUT [--master local[8]]
                         [--checkpoint-dir DIR] [--conf key=value ...]
+                        [--table TABLE] [--work DIR]
 
 ``JOB`` is a job name such as ``mentions_vs_success`` or
-``box_office_weekly``; ``python -m reelpulse --list`` prints them all.
+``box_office_weekly``; ``python -m reelpulse --list`` prints them all.  Jobs that
+keep a lasting table take its place with ``--table``, and those that resume
+where the last start stopped keep their state in ``--work``.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reelpulse.plans import flagship, mention_reports, message_jobs, page_jobs, post_reports
-from reelpulse.plans import stream_jobs
+from reelpulse.plans import (film_links, flagship, mention_reports, message_jobs, page_jobs, post_reports,
+                             serving_jobs, stream_jobs)
 from reelpulse.session import build_session
 
-MODULES = [flagship, mention_reports, post_reports, message_jobs, page_jobs, stream_jobs]
+MODULES = [flagship, mention_reports, post_reports, message_jobs, page_jobs, stream_jobs,
+           serving_jobs, film_links]
 
 
 def jobs() -> dict:
@@ -43,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint-dir", default=None,
                         help="shared folder for checkpoints and written tables")
     parser.add_argument("--conf", action="append", default=[], help="extra key=value settings")
+    parser.add_argument("--table", default=None, help="lasting table that the job creates or continues")
+    parser.add_argument("--work", default=None, help="folder that keeps a job's state between starts")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -52,11 +58,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.data_dir or not args.output:
         parser.error("give a known JOB, DATA_DIR and OUTPUT (see --list)")
+    kept = {name: value for name, value in (("table", args.table), ("work", args.work)) if value}
+    if not kept.keys() <= inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} does not take " + " and ".join(f"--{name}" for name in kept))
     conf = dict(item.split("=", 1) for item in args.conf)
     if args.checkpoint_dir:
         conf["spark.checkpoint.dir"] = args.checkpoint_dir
     spark = build_session(args.master, conf=conf)
-    available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    available[args.job](spark, args.data_dir, **kept).write.mode("overwrite").parquet(args.output)
     spark.stop()
 
 

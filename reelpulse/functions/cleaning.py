@@ -26,16 +26,23 @@ CHART_PERCENT_NOISE = "%"
 DECIMAL = r"^[+-]?\d+(\.\d+)?$"
 INTEGER = r"^[+-]?\d+$"
 # Week ranges are cut at an en dash or the C1 control U+0096.
-RANGE_CUT = "[–\u0096].*$"
+RANGE_CUT = "(?s)[–\u0096].*$"
+# White space around the text of a cell: spaces, tabs, line breaks and no-break spaces.
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
+
+def strip(text: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def null_marker(value: Column) -> Column:
     """Null for absent values and for ``N/A`` (any case) or ``-``."""
-    return F.when(~F.upper(F.trim(value)).isin(*NULL_MARKERS), value)
+    return F.when(~F.upper(strip(value)).isin(*NULL_MARKERS), value)
 
 
 def _strip(value: Column, noise: str) -> Column:
-    return F.trim(F.translate(value, noise, ""))
+    return strip(F.translate(value, noise, ""))
 
 
 def _decimal(text: Column) -> Column:
@@ -62,7 +69,7 @@ def clean_budget(value: Column) -> Column:
 
 def clean_date(value: Column) -> Column:
     """``December 19, 1997`` or ``Dec 19, 1997``; anything else is null."""
-    text = F.trim(value)
+    text = strip(value)
     return F.coalesce(F.try_to_date(text, "MMMM d, yyyy"), F.try_to_date(text, "MMM d, yyyy"))
 
 
@@ -97,6 +104,6 @@ def clean_chart_percent(value: Column) -> Column:
 
 def week_start(range_text: Column, year: Column) -> Column:
     """``Dec 26–Jan 1`` under the year label 1997 -> 1997-12-26."""
-    start = F.trim(F.regexp_replace(range_text, RANGE_CUT, ""))
-    text = F.concat(start, F.lit(" "), F.trim(year))
+    start = strip(F.regexp_replace(range_text, RANGE_CUT, ""))
+    text = F.concat(start, F.lit(" "), strip(year))
     return F.coalesce(F.try_to_date(text, "MMM d yyyy"), F.try_to_date(text, "MMMM d yyyy"))

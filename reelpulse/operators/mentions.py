@@ -23,8 +23,6 @@ the dictionary fits within it.
 
 from __future__ import annotations
 
-import importlib.util
-
 import pandas as pd
 
 from pyspark.sql import DataFrame, Window
@@ -123,20 +121,17 @@ def best_title_per_text(texts: list, automaton, titles: list[str]) -> list:
     return out
 
 
-def _matcher(ranked: list[str]):
-    """Best-title function for a batch of texts: Aho-Corasick when the module
-    is installed on this executor, else a plain scan in rank order."""
+def title_automaton(ranked: list[str]):
+    """An automaton that finds every title in a text, with its place in ``ranked``."""
     try:
         import ahocorasick
-    except ImportError:
-        def scan(texts):
-            return [next((t for t in ranked if s and t in s), None) for s in texts]
-        return scan
+    except ImportError as error:
+        raise ImportError("finding titles in posts needs the pyahocorasick package on every executor") from error
     automaton = ahocorasick.Automaton()
     for rank, title in enumerate(ranked):
         automaton.add_word(title, rank)
     automaton.make_automaton()
-    return lambda texts: best_title_per_text(texts, automaton, ranked)
+    return automaton
 
 
 def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
@@ -150,9 +145,9 @@ def _tag_with_automaton(posts: DataFrame, titles: list[str], text_col: str,
         import pyarrow as pa
 
         ranked = shipped.value
-        matcher = _matcher(ranked)
+        automaton = title_automaton(ranked)
         for batch in batches:
-            found = matcher(batch.column(text_col).to_pylist())
+            found = best_title_per_text(batch.column(text_col).to_pylist(), automaton, ranked)
             yield batch.append_column("title", pa.array(found, pa.string()))
 
     tagged = posts.mapInArrow(tag_batches, schema)
@@ -172,8 +167,9 @@ def distinct_grams(text: str | None, lengths: list[int]) -> list[str]:
     return list({text[i:i + n] for n in lengths for i in range(len(text) - n + 1)})
 
 
-def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str,
-                    keep_untagged: bool) -> DataFrame:
+def _titles_by_grams(posts: DataFrame, dictionary: DataFrame,
+                     text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``posts`` with a ``_row`` each, and one row per post and title that it names."""
     ship_package(posts.sparkSession)
     lengths = leading_gram_lengths(dictionary)
 
@@ -190,10 +186,13 @@ def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str,
     post_grams = keyed.select("_row", F.explode(grams_of(text)).alias("_gram"))
     candidates = post_grams.join(keys.select("_gram", "priority", "title"), "_gram")
     texts = keyed.select("_row", text.alias("_text"))
-    best = (candidates.join(texts, "_row")
-            .where(F.col("_text").contains(F.col("title")))
-            .groupBy("_row")
-            .agg(F.min(F.struct("priority", "title")).getField("title").alias("title")))
+    return keyed, candidates.join(texts, "_row").where(F.col("_text").contains(F.col("title")))
+
+
+def _tag_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str,
+                    keep_untagged: bool) -> DataFrame:
+    keyed, found = _titles_by_grams(posts, dictionary, text_col)
+    best = found.groupBy("_row").agg(F.min(F.struct("priority", "title")).getField("title").alias("title"))
     return keyed.join(best, "_row", "left" if keep_untagged else "inner").drop("_row")
 
 
@@ -217,8 +216,7 @@ def tag_mentions(posts: DataFrame, dictionary: DataFrame, text_col: str = "text"
         untagged = posts.withColumn("title", F.lit(None).cast("string"))
         return untagged if keep_untagged else untagged.where(F.lit(False))
     if plan == "auto":
-        small = len(titles) <= ARRAY_PLAN_MAX_TITLES
-        plan = "array" if small or not _has_automaton() else "automaton"
+        plan = "array" if len(titles) <= ARRAY_PLAN_MAX_TITLES else "automaton"
     if plan == "array":
         return _tag_with_array(posts, titles, text_col, keep_untagged)
     if plan == "automaton":
@@ -226,8 +224,47 @@ def tag_mentions(posts: DataFrame, dictionary: DataFrame, text_col: str = "text"
     raise ValueError(f"unknown tagging plan {plan!r}")
 
 
-def _has_automaton() -> bool:
-    return importlib.util.find_spec("ahocorasick") is not None
+def with_all_titles(posts: DataFrame, dictionary: DataFrame, text_col: str = "text",
+                    plan: str = "auto") -> DataFrame:
+    """Posts that name a dictionary title, with ``titles``: all they name, the best-ranked first.
+
+    Matching is that of :func:`tag_mentions`, so a title inside a longer one
+    counts too, and a title named several times is listed once.
+    """
+    titles = None if plan == "grams" else shippable_titles(dictionary)
+    if titles is None:
+        return _all_titles_with_grams(posts, dictionary, text_col)
+    spark = posts.sparkSession
+    ship_package(spark)
+    shipped = spark.sparkContext.broadcast(titles)
+    schema = T.StructType(posts.schema.fields + [T.StructField("titles", T.ArrayType(T.StringType()))])
+
+    def find_in_batches(batches):
+        import pyarrow as pa
+
+        ranked = shipped.value
+        automaton = title_automaton(ranked)
+        for batch in batches:
+            found = [None if not s else [ranked[r] for r in sorted({rank for _, rank in automaton.iter(s)})]
+                     for s in batch.column(text_col).to_pylist()] if ranked else [None] * len(batch)
+            yield batch.append_column("titles", pa.array(found, pa.list_(pa.string())))
+
+    return posts.mapInArrow(find_in_batches, schema).where(F.size("titles") > 0)
+
+
+def _all_titles_with_grams(posts: DataFrame, dictionary: DataFrame, text_col: str) -> DataFrame:
+    keyed, found = _titles_by_grams(posts, dictionary, text_col)
+    titles = (found.groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("priority", "title"))).alias("_found"))
+              .select("_row", F.col("_found.title").alias("titles")))
+    return keyed.join(titles, "_row").drop("_row")
+
+
+def contested_mentions(posts: DataFrame, dictionary: DataFrame, plan: str = "auto") -> DataFrame:
+    """How many posts counted for ``title`` also name ``loser``, a title ranked below it."""
+    return (with_all_titles(posts.select("text"), dictionary, plan=plan)
+            .select(F.element_at("titles", 1).alias("title"),
+                    F.explode(F.slice("titles", 2, F.size("titles"))).alias("loser"))
+            .groupBy("title", "loser").agg(F.count("*").alias("posts")))
 
 
 def with_post_day(posts: DataFrame, created_col: str = "created_at") -> DataFrame:

@@ -111,10 +111,10 @@ def last_value_map(entries: Column) -> Column:
 def credits(summary_parts: DataFrame) -> DataFrame:
     """Credited names per role, in page order; the last row of a role wins."""
     rows = summary_parts.select("page_id", F.posexplode("players").alias("_row", "_p"))
-    role = F.regexp_replace(F.trim(F.regexp_replace("_p.role", ":", "")), r"^(.*[^s])$", "$1s")
+    role = F.regexp_replace(cl.strip(F.regexp_replace("_p.role", ":", "")), r"^(.*[^s])$", "$1s")
     names = F.filter(
-        F.transform(F.filter("_p.names", lambda n: ~F.ltrim(n).startswith("(")),
-                    lambda n: F.trim(F.regexp_replace(F.trim(n), r"\*+\s*$", ""))),
+        F.transform(F.filter(F.transform("_p.names", cl.strip), lambda n: ~n.startswith("(")),
+                    lambda n: cl.strip(F.regexp_replace(n, r"\*+$", ""))),
         lambda n: n != "")
     last = (rows.select("page_id", role.alias("role"), "_row", names.alias("_names"))
             .groupBy("page_id", "role").agg(F.max_by("_names", "_row").alias("_names")))
@@ -262,6 +262,18 @@ def resolve_requests(requests: DataFrame, index: DataFrame, pages: DataFrame) ->
     return resolved.unionByName(blank)
 
 
+def page_backlog(index: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per indexed film and view without a good fetch: its ``url``, ``attempts`` and ``last_status``."""
+    views = F.array(*(F.struct(F.lit(view).alias("view"), url(F.col("title_id")).alias("url"))
+                      for view, url in (("summary", summary_url), ("weekly", weekly_url))))
+    wanted = index.select("title_id", F.explode(views).alias("_v")).select("title_id", "_v.view", "_v.url")
+    fetched = (pages.groupBy("url")
+               .agg(F.count("*").alias("attempts"), F.max(F.col("http_status") == 200).alias("_good"),
+                    F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status")))
+    return (wanted.join(fetched, "url", "left").where(~F.coalesce("_good", F.lit(False)))
+            .select("title_id", "view", "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status"))
+
+
 def snake_case(key: Column) -> Column:
     """Raw fact key to its column name: 'MPAA Rating' -> 'mpaa_rating'."""
     joined = F.regexp_replace(key, " ", "")

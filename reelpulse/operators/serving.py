@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelpulse.schemas import SERVING
 from reelpulse.session import remove_own_folder
@@ -25,8 +26,8 @@ SERVING_COLUMNS = [f.name for f in SERVING.fields]
 PARTITION_COLUMNS = ["year", "month"]
 
 
-def to_serving(joined: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Rename joined (title, day, metrics) rows to the serving columns."""
+def to_serving(joined: DataFrame, keep_order: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename joined (title, day, metrics) rows to the serving columns; ``keep`` names others that stay."""
     cols = [F.col("title").alias("moviename"),
             F.col("release_date"),
             F.year("day").alias("year"),
@@ -38,7 +39,7 @@ def to_serving(joined: DataFrame, keep_order: bool = False) -> DataFrame:
             F.col("vote_count").cast("long").alias("votecount")]
     if keep_order:
         cols.append(F.col("_order"))
-    return joined.select(*cols)
+    return joined.select(*cols, *keep)
 
 
 def to_legacy(rows: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
     With ``replace`` (a DataFrame of partition-column values or other
     columns of ``rows``), every old row matching it is dropped first, so
     recomputed slices are replaced whole even where rows disappeared.
-    Only touched partitions are rewritten.  The staged copies go to a new
+    Only touched partitions are rewritten; one that loses its last row keeps
+    an empty file.  The staged copies go to a new
     sub-folder of ``staging`` that this call creates and removes once the
     table write has committed.
     """
@@ -121,6 +123,12 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
     (cluster(staged) if cluster else staged).write \
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).parquet(path)
+    # An overwrite of partitions passes over those without new rows.
+    emptied = touched.join(staged, partition_cols, "left_anti")
+    payload = [f for f in schema.fields if f.name not in partition_cols]
+    nothing = spark.createDataFrame([], T.StructType(payload))
+    for row in emptied.collect():
+        nothing.write.mode("overwrite").parquet("/".join([path, *(f"{c}={row[c]}" for c in partition_cols)]))
     remove_own_folder(spark, own)
 
 
@@ -150,3 +158,33 @@ def title_series(serving: DataFrame, title: str, first_day: str, last_day: str)
                                              F.lit(last_day).cast("date")))
             .select(day_date.alias("day_date"), "totaltweets", "popularity",
                     "voteaverage", "votecount"))
+
+
+def reconcile(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """How each key of two versions of the serving table compares.
+
+    ``missing`` rows are only expected and ``orphan`` rows only stored;
+    ``stale`` rows differ in some value, where null equals only null.
+    """
+    values = [c for c in SERVING_COLUMNS if c not in SERVING_KEY]
+    sides = [rows.select(*SERVING_KEY, F.struct(*values).alias(name)) for rows, name in ((stored, "stored"), (expected, "expected"))]
+    state = (F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "orphan")
+             .when(F.col("stored").eqNullSafe(F.col("expected")), "current").otherwise("stale"))
+    return (sides[0].join(sides[1], SERVING_KEY, "full")
+            .select(*SERVING_KEY, state.alias("state"), F.col("stored.totaltweets").alias("stored_tweets"),
+                    F.col("expected.totaltweets").alias("expected_tweets")))
+
+
+def chart_series(serving: DataFrame) -> DataFrame:
+    """Per title: its ``days`` in order, and its ``tweets``, ``votes`` and ``averages`` on them.
+
+    Rows that are no calendar date are left out.  The calendar bounds the
+    length of a series.
+    """
+    day = F.concat(F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("-"), F.col("month").cast("string"), F.lit("-"),
+                   F.col("day").cast("string")).try_cast("date")
+    rows = serving.select("moviename", F.struct(day.alias("day"), "totaltweets", "votecount", "voteaverage").alias("row"))
+    return (rows.where(F.col("row.day").isNotNull()).groupBy("moviename")
+            .agg(F.array_sort(F.collect_list("row")).alias("rows"))
+            .select("moviename", F.col("rows.day").alias("days"), F.col("rows.totaltweets").alias("tweets"),
+                    F.col("rows.votecount").alias("votes"), F.col("rows.voteaverage").alias("averages")))

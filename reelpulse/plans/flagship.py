@@ -72,15 +72,16 @@ def publish(spark: SparkSession, rows: DataFrame, work: str, lines: DataFrame |
     return srv.read_serving(spark, path)
 
 
-def mentions_vs_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def mentions_vs_success(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Daily mentions per catalog title with that day's catalog metrics.
 
-    Writes the rows into a fresh serving table (quarantining rejected
-    catalog lines beside it) and returns the table as read back.
+    Merges the rows into the serving table ``table``, by default a new one,
+    and returns it as read back.  Rejected catalog lines go to a quarantine
+    folder of the run.
     """
     work = run_folder(spark, "mentions_vs_success")
     rows = mentions_vs_success_rows(spark, data_dir)
-    return publish(spark, rows, work, lines=catalog_lines(spark, data_dir))
+    return publish(spark, rows, work, lines=catalog_lines(spark, data_dir), table=table)
 
 
 def mentions_vs_success_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.operators import analytics as an
 from reelpulse.operators import catalog as cat
+from reelpulse.operators import influence as inf
 from reelpulse.operators import mentions as men
 from reelpulse.operators import posts as pst
 from reelpulse.plans import flagship as fl
@@ -184,3 +185,15 @@ def mention_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                        "mentions", "_gain")
             .select("_key.title", F.col("_key.lag").cast("int").alias("lag"),
                     F.col("n_days").alias("n"), "r"))
+
+
+def contested_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a post counted for one title also names another."""
+    return men.contested_mentions(load(spark, data_dir, "posts"), fl.dictionary(spark, data_dir))
+
+
+def influential_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by how their posts about films are retweeted, and by whom."""
+    posts = load(spark, data_dir, "posts").select("id", F.col("user.id").alias("user_id"), "retweeted_status_id", "text")
+    retweets = posts.where(F.col("retweeted_status_id").isNotNull() & F.col("user_id").isNotNull())
+    return inf.influence(inf.retweet_weights(men.tag_mentions(retweets, fl.dictionary(spark, data_dir)), posts))

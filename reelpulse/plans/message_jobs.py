@@ -107,3 +107,25 @@ def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     snap.quarantine_snapshots(lines).write.mode("overwrite").json(path)
     return (spark.read.schema("snapshot_id BIGINT, array_no INT, reason STRING, value STRING")
             .json(path).select("snapshot_id", "array_no", "reason"))
+
+
+#: Columns of the status table.
+STATUS_COLUMNS = ["id", "posted_at", "post_day", "text", "lang", "user_id", "followers_count", "favorite_count",
+                  "retweet_count", "in_reply_to_status_id", "lon", "lat"]
+
+
+def curate_status_archive(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The clean status table that later jobs read: one row per status, by day.
+
+    ``table`` is written anew from all messages, so a rerun leaves it as it
+    is.  Payloads that are no complete JSON object go to a quarantine folder
+    of the run.
+    """
+    work = run_folder(spark, "curate_status_archive")
+    messages = load(spark, data_dir, "stream_messages")
+    (msg.read_posts(messages, keep=("msg_id", "received_at")).where(F.col("corrupt_record").isNotNull())
+     .select("msg_id", "received_at", "corrupt_record").write.json(f"{work}/quarantine"))
+    rows = msg.current_statuses(messages).select(*STATUS_COLUMNS)
+    table = table or f"{work}/statuses"
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("post_day").parquet(table))
+    return spark.read.schema(rows.schema).parquet(table).select(*STATUS_COLUMNS)

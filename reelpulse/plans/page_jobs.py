@@ -45,9 +45,12 @@ def count_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages each listing page's pager claims, read from its last page link."""
-    return (listing_parts(spark, data_dir)
-            .select("page_id", "url", pg.pager_count(F.col("hrefs")).alias("n_pages")))
+    """Pages each listing page's pager claims, read from its last page link.
+
+    Null for a page that cannot be parsed: its pager is unknown.
+    """
+    count = F.when(F.col("error").isNull(), pg.pager_count(F.col("hrefs")))
+    return listing_parts(spark, data_dir).select("page_id", "url", count.alias("n_pages"))
 
 
 def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,13 +225,14 @@ def gross_vs_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = pg.weekly_rows(detail_parts(spark, data_dir, "weekly", latest=True))
     weekly = (rows.where(F.col("week").isNotNull() & F.col("title").isNotNull())
               .withColumn("title", F.regexp_replace("title", r" \(\d{4}\)$", ""))
+              .withColumn("_row", F.monotonically_increasing_id())
               .join(fl.dictionary(spark, data_dir).select("title"), "title", "left_semi"))
     # Each weekly row spans seven days: expand to (title, day), meet the
     # daily counts on an equi-join instead of a range join, and fold back.
-    days = weekly.select("title_id", "title", "week", "gross", "theaters",
+    days = weekly.select("_row", "title_id", "title", "week", "gross", "theaters",
                          F.explode(F.sequence("week", F.date_add("week", 6))).alias("day"))
     return (days.join(fl.daily_counts(spark, data_dir), ["title", "day"], "left")
-            .groupBy("title_id", "title", "week", "gross", "theaters")
+            .groupBy("_row", "title_id", "title", "week", "gross", "theaters")
             .agg(F.coalesce(F.sum("mentions"), F.lit(0)).cast("long").alias("mentions"))
             .select("title_id", "title", "week", "gross", "theaters", "mentions"))
 
@@ -240,3 +244,8 @@ def weekly_gross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("title_id", "title").agg(F.count("*").alias("weeks"),
                                                  an.correlation("gross", "mentions").alias("r"))
 
+
+
+def film_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary and weekly pages of indexed films that were never fetched successfully."""
+    return pg.page_backlog(title_index(spark, data_dir), _pages(spark, data_dir))

@@ -1,8 +1,9 @@
 """Streaming jobs run over the stored tables as file streams.
 
-Each run takes a fresh working folder (outputs and checkpoint) under the
-shared checkpoint folder, consumes everything available and returns the
-resulting table as read back.
+Each run consumes everything available and returns the resulting table as
+read back.  Outputs and checkpoint go to ``work``: a start that is given the
+folder of an earlier one resumes where that stopped.  By default it is a fresh
+folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.operators import serving as srv
 from reelpulse.plans import flagship as fl
 from reelpulse.session import run_folder
+from reelpulse.sources.tables import load
 from reelpulse.streaming import jobs as st
+from reelpulse.streaming import nightly
 
 
-def drain_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def drain_catalog_snapshots(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Land the waiting catalog lines once into history and cache folders."""
-    work = run_folder(spark, "drain_catalog_snapshots")
+    work = work or run_folder(spark, "drain_catalog_snapshots")
     lines = st.file_stream(spark, st.table_stream_path(data_dir, "catalog_snapshots"),
                            "catalog_snapshots")
     st.drain_snapshots(lines, f"{work}/history", f"{work}/cache", f"{work}/checkpoint")
@@ -25,9 +28,9 @@ def drain_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
             .json(f"{work}/cache").select("snapshot_id", "feed", "value"))
 
 
-def stream_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_mentions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Streaming count of tagged posts per title and day."""
-    work = run_folder(spark, "stream_daily_mentions")
+    work = work or run_folder(spark, "stream_daily_mentions")
     posts = st.file_stream(spark, st.table_stream_path(data_dir, "posts"), "posts")
     query = st.daily_mention_totals(posts, fl.dictionary(spark, data_dir), f"{work}/totals",
                                     work, f"{work}/checkpoint")
@@ -36,18 +39,18 @@ def stream_daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
             .parquet(f"{work}/totals").select("day", "title", "mentions"))
 
 
-def stream_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_kinds(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Streaming count of distinct raw messages per arrival day and kind."""
-    work = run_folder(spark, "stream_message_kinds")
+    work = work or run_folder(spark, "stream_message_kinds")
     messages = st.file_stream(spark, st.table_stream_path(data_dir, "stream_messages"),
                               "stream_messages")
     st.message_kind_counts(messages, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return st.read_kind_counts(spark, f"{work}/counts")
 
 
-def stream_latest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_catalog(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Streaming table of each title's latest catalog reading."""
-    work = run_folder(spark, "stream_latest_catalog")
+    work = work or run_folder(spark, "stream_latest_catalog")
     lines = st.file_stream(spark, st.table_stream_path(data_dir, "catalog_snapshots"),
                            "catalog_snapshots")
     st.latest_catalog(lines, f"{work}/latest", work, f"{work}/checkpoint").awaitTermination()
@@ -56,12 +59,36 @@ def stream_latest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                     "vote_average", "vote_count"))
 
 
-def refresh_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_post_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Every raw message landed once, into a history and a cache folder."""
+    work = work or run_folder(spark, "ingest_post_stream")
+    messages = st.file_stream(spark, st.table_stream_path(data_dir, "stream_messages"), "stream_messages")
+    st.land_messages(messages, f"{work}/history", f"{work}/cache", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/cache").select("topic_partition", "msg_offset", "msg_id", "value")
+
+
+def refresh_daily_series(spark: SparkSession, data_dir: str, table: str | None = None,
+                         work: str | None = None) -> DataFrame:
     """Serving table kept current from the post stream, late posts included."""
-    work = run_folder(spark, "refresh_daily_series")
+    work = work or run_folder(spark, "refresh_daily_series")
     posts = st.file_stream(spark, st.table_stream_path(data_dir, "posts"), "posts")
     lines = fl.catalog_lines(spark, data_dir)
-    table = f"{work}/serving"
+    table = table or f"{work}/serving"
     st.refresh_daily(posts, lines, table, f"{work}/archive", work,
                      f"{work}/checkpoint").awaitTermination()
     return srv.read_serving(spark, table)
+
+
+def nightly_serving_history(spark: SparkSession, data_dir: str, table: str | None = None,
+                            work: str | None = None) -> DataFrame:
+    """The lasting serving table after every nightly run that is due.
+
+    Give ``table`` and ``work`` to continue the table of an earlier start;
+    without them, a new one begins.
+    """
+    folder = run_folder(spark, "nightly_serving_history")
+    table, work = table or f"{folder}/serving", work or f"{folder}/work"
+    messages = st.file_stream(spark, st.table_stream_path(data_dir, "stream_messages"), "stream_messages")
+    lines = load(spark, data_dir, "catalog_snapshots").select("snapshot_id", "feed", "value", "landed_at")
+    nightly.start(messages, lines, table, work)
+    return srv.read_serving(spark, table)

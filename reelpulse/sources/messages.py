@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelpulse.functions.dates import post_day
+from reelpulse.functions.dates import post_day, post_time
 from reelpulse.schemas import STATUS_PAYLOAD
 
 # Marker substrings tested in this order; the first found decides the kind.
@@ -69,32 +69,67 @@ def warning_notices(messages: DataFrame) -> DataFrame:
                     .alias("message")))
 
 
-def read_posts(messages: DataFrame) -> DataFrame:
+def is_json_object(value: Column) -> Column:
+    """Whether the text is one complete JSON object and nothing else.
+
+    Put into an array before another element, it must leave an array of two:
+    text after the object, or an object left open, would not.
+    """
+    length = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
+    return value.rlike(r"^\s*\{") & F.coalesce(length == 2, F.lit(False))
+
+
+def with_payload(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Messages that are not blank, with ``payload``: the fields of ``schema``.
+
+    A field of another type than declared is null.  ``payload`` is null for a
+    value that is not one complete JSON object.
+    """
+    return (messages.where(~F.col("value").rlike(r"^\s*$"))
+            .withColumn("payload", F.when(is_json_object(F.col("value")), F.from_json("value", schema))))
+
+
+def read_posts(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Status fields of every non-blank payload, with a declared schema.
 
     Notices give rows whose status fields are null; so is a field of another
     type than declared.  A payload that is not one complete JSON object keeps
-    its text in ``corrupt_record`` instead.
+    its text in ``corrupt_record`` instead.  ``keep`` names the columns of
+    ``messages`` that stay.
     """
-    schema = T.StructType(STATUS_PAYLOAD.fields
-                          + [T.StructField("corrupt_record", T.StringType())])
-    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE",
-                                           "columnNameOfCorruptRecord": "corrupt_record"})
-    whole = F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & F.try_parse_json("value").isNotNull()
-    rows = (messages.where(~F.col("value").rlike(r"^\s*$"))
-            .select("msg_id", "value", whole.alias("whole"), parsed.alias("p")))
-    corrupt = ~F.col("whole")
-
-    def field(path: str, name: str) -> Column:
-        return F.when(~corrupt, F.col(path)).alias(name)
-
-    return rows.select(
-        "msg_id",
-        field("p.created_at", "created_at"), field("p.id", "id"), field("p.text", "text"),
-        field("p.favorite_count", "favorite_count"), field("p.retweet_count", "retweet_count"),
-        field("p.in_reply_to_status_id", "in_reply_to_status_id"), field("p.lang", "lang"),
-        field("p.user.followers_count", "followers_count"),
-        F.when(corrupt, F.col("value")).alias("corrupt_record"))
+    return with_payload(messages, STATUS_PAYLOAD).select(
+        *keep, *(F.col(f"payload.{name}") for name in (
+            "created_at", "id", "text", "favorite_count", "retweet_count", "in_reply_to_status_id", "lang")),
+        F.col("payload.user.followers_count"),
+        F.when(F.col("payload").isNull(), F.col("value")).alias("corrupt_record"))
+
+
+#: Fields of the status table that a payload holds beside those of ``read_posts``.
+ARCHIVED = T.StructType([f for f in STATUS_PAYLOAD.fields if f.name != "user"] + [
+    T.StructField("user", T.StructType([T.StructField("id", T.LongType()), T.StructField("followers_count", T.LongType())])),
+    T.StructField("coordinates", T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))]))])
+
+
+def current_statuses(messages: DataFrame) -> DataFrame:
+    """One row per status: its latest delivery, unless a notice deletes it.
+
+    It does not matter whether the notice came before or after the status.
+    ``posted_at`` and ``post_day`` are null where the post time cannot be read.
+    """
+    payload = F.col("payload")
+    place = payload.getField("coordinates").getField("coordinates")
+    row = F.struct(
+        post_time(payload.getField("created_at")).alias("posted_at"), payload.getField("text").alias("text"),
+        payload.getField("lang").alias("lang"), payload.getField("user").getField("id").alias("user_id"),
+        payload.getField("user").getField("followers_count").alias("followers_count"),
+        *(payload.getField(c).alias(c) for c in ("favorite_count", "retweet_count", "in_reply_to_status_id")),
+        F.get(place, 0).alias("lon"), F.get(place, 1).alias("lat"))
+    latest = (with_payload(messages, ARCHIVED).where(payload.getField("id").isNotNull())
+              .groupBy(payload.getField("id").alias("id"))
+              .agg(F.max_by(row, F.struct("received_at", "msg_id")).alias("s")))
+    deleted = delete_notices(messages).select(F.col("status_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    return (latest.join(deleted, "id", "left_anti").select("id", "s.*")
+            .withColumn("post_day", F.to_date("posted_at")))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -30,30 +30,41 @@ SNAPSHOT_FILE_BYTES = 15_000
 MESSAGES_PER_BATCH = 1000
 # What identifies a message, however often it is delivered.
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
-# Message keys per file of the record of counted messages.
-KEYS_PER_FILE = 5_000_000
+# Offsets of a topic partition whose keys are recorded in one folder.
+KEY_BLOCK = 1_000_000
 
 
-def new_messages(batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
+def _with_block(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("block", F.floor(F.col("msg_offset") / KEY_BLOCK))
+
+
+def new_messages(batch: DataFrame, batch_id: int, keys: str) -> DataFrame:
     """The messages of a micro-batch that no other batch has landed, once each.
 
-    ``landed`` holds earlier batches as ``batch_id=N`` and is the only memory
-    of them, so a replay is recognised after any delay.  Of it, only keys
-    within the batch's range of offsets are read; a batch that is run again
-    after a failure does not count as landed.
+    ``keys`` is the record that :func:`remember_messages` keeps, so a replay
+    is recognised after any delay.  Only the folders of the batch's own blocks
+    of offsets are listed, however long the history is.  A batch that is run
+    again after a failure does not count as landed.
     """
     spark = batch.sparkSession
     distinct = msg.distinct_messages(batch)
-    if not srv.table_exists(spark, landed):
+    blocks = _with_block(batch).select("topic_partition", "block").distinct().collect()
+    folders = [f"{keys}/topic_partition={r['topic_partition']}/block={r['block']}" for r in blocks]
+    folders = [folder for folder in folders if srv.table_exists(spark, folder)]
+    if not folders:
         return distinct
-    ends = batch.agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).first()
-    known = (spark.read.schema("topic_partition INT, msg_offset BIGINT, batch_id BIGINT")
-             .parquet(landed)
-             .where((F.col("batch_id") != batch_id)
-                    & F.col("msg_offset").between(F.lit(ends["low"]), F.lit(ends["high"]))))
+    known = (spark.read.schema("msg_offset BIGINT, topic_partition INT, block BIGINT, batch_id BIGINT")
+             .option("basePath", keys).parquet(*folders).where(F.col("batch_id") != batch_id))
     return distinct.join(known.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
 
 
+def remember_messages(landed: DataFrame, batch_id: int, keys: str) -> None:
+    """Record the keys of a batch's messages, by topic partition and block of offsets."""
+    (_with_block(landed.select(*MESSAGE_KEY)).withColumn("batch_id", F.lit(batch_id))
+     .repartition("topic_partition", "block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic_partition", "block", "batch_id").parquet(keys))
+
+
 def table_stream_path(data_dir: str, name: str) -> str:
     """Stream source path of a stored table: its folder, or a glob naming
     its single file (a file stream source needs a directory or a pattern)."""
@@ -105,15 +116,11 @@ def _land_twice(batch: DataFrame, batch_id: int, roots: list[str], fmt: str,
                 target_bytes: int) -> None:
     """Write one micro-batch under each root as ``batch_id=N`` (overwrite, so a
     replayed batch lands once), in as few files as the target size allows."""
-    batch.persist()
-    try:
-        per_file = records_per_file(batch, target_bytes)
-        files = in_files_of(batch, per_file)
-        for root in roots:
-            (files.write.mode("overwrite").option("maxRecordsPerFile", per_file)
-             .format(fmt).save(f"{root}/batch_id={batch_id}"))
-    finally:
-        batch.unpersist()
+    per_file = records_per_file(batch, target_bytes)
+    files = in_files_of(batch, per_file)
+    for root in roots:
+        (files.write.mode("overwrite").option("maxRecordsPerFile", per_file)
+         .format(fmt).save(f"{root}/batch_id={batch_id}"))
 
 
 def land_messages(messages: DataFrame, history: str, cache: str, checkpoint: str,
@@ -121,15 +128,22 @@ def land_messages(messages: DataFrame, history: str, cache: str, checkpoint: str
                   processing_time: str | None = None) -> StreamingQuery:
     """Land every raw message once into a history and a cache folder.
 
-    Replayed deliveries (same partition and offset) are told by the history
-    itself, see :func:`new_messages`.  Each micro-batch is flushed whole; the
+    Replayed deliveries (same partition and offset) are told by the keys kept
+    beside the history, in a folder of the same name with ``-keys`` added.
+    Each micro-batch is flushed whole; the
     checkpoint records the source offsets after each flush.  Every landed
     message carries its ``kind`` so readers of statuses only can filter at
     the scan.
     """
+    keys = f"{history.rstrip('/')}-keys"
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = msg.classify_messages(new_messages(batch, batch_id, history))
-        _land_twice(fresh, batch_id, [history, cache], "parquet", target_bytes)
+        fresh = msg.classify_messages(new_messages(batch, batch_id, keys)).persist()
+        try:
+            _land_twice(fresh, batch_id, [history, cache], "parquet", target_bytes)
+            remember_messages(fresh, batch_id, keys)
+        finally:
+            fresh.unpersist()
 
     writer = (messages.select(*MESSAGE_KEY, "msg_id", "received_at", "value").writeStream
               .foreachBatch(land).option("checkpointLocation", checkpoint))
@@ -198,8 +212,7 @@ def _kind_partials(batch: DataFrame, batch_id: int, path: str, counted: str) ->
         (msg.classify_messages(fresh).groupBy(F.to_date("received_at").alias("day"), "kind")
          .agg(F.count("*").alias("messages")).coalesce(1)
          .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
-        (in_files_of(fresh.select(*MESSAGE_KEY), KEYS_PER_FILE)
-         .write.mode("overwrite").parquet(f"{counted}/batch_id={batch_id}"))
+        remember_messages(fresh, batch_id, counted)
     finally:
         fresh.unpersist()
 
@@ -253,62 +266,86 @@ def latest_catalog(lines: DataFrame, path: str, work: str, checkpoint: str) -> S
             .trigger(availableNow=True).start())
 
 
-def _refresh_batch(batch: DataFrame, batch_id: int, archive: str, elements: DataFrame,
-                   dictionary: DataFrame, table: str, work: str) -> None:
-    """Land the batch's posts by day, recompute every day it touches from the
-    whole archive and replace those days in the serving table."""
-    spark = batch.sparkSession
-    dated = men.with_post_day(batch.select("created_at", "text"))
-    (dated.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(archive))
-    touched = dated.where(F.col("day").isNotNull()).select("day").distinct()
-    recompute_days(spark, archive, touched, elements, dictionary, table,
-                   f"{work}/staging/batch_id={batch_id}")
-
-
-def recompute_days(spark: SparkSession, archive: str, days: DataFrame, elements: DataFrame,
-                   dictionary: DataFrame, table: str, staging: str) -> None:
-    """Recompute the serving rows of ``days`` from the landed post archive and
-    replace those days in the table (totals, never increments).  A
-    back-dated snapshot is handled by passing every day from its day on.
-
-    The days are few - bounded by the calendar, not by the posts - so they
-    are brought to the driver and the archive is read with a static
-    partition filter on them.
+class MentionCounts:
+    """Mention counts by day and batch, so that a batch reads no posts but its own.
+
+    Counts depend on the catalog's titles and their ranks.  A new snapshot
+    changes them from its day on; these days are counted anew from the
+    archived posts, as a new ``version``, and older counts of them no longer
+    hold.
     """
-    wanted = sorted(r["day"] for r in days.select("day").distinct().collect())
-    if not wanted:
+
+    SCHEMA = "title STRING, mentions BIGINT, version INT, day DATE, batch_id BIGINT"
+    #: Stands for the batch in counts made from the archive.
+    RECOUNT = -1
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.counts, self.log = spark, f"{path}/counts", f"{path}/versions"
+        logged = (spark.read.schema("version INT, first DATE").parquet(f"{self.log}/*").collect()
+                  if srv.table_exists(spark, self.log) else [])
+        self.versions = sorted((r["version"], r["first"]) for r in logged)
+
+    def add(self, posts: DataFrame, dictionary: DataFrame, batch_id: int, version: int | None = None) -> None:
+        """Count tagged posts per day and title and keep the counts under ``batch_id``."""
+        version = version if version is not None else len(self.versions)
+        (men.daily_mentions(men.tag_mentions(posts, dictionary))
+         .withColumn("version", F.lit(version)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version", "day", "batch_id").parquet(self.counts))
+
+    def recount(self, archived: DataFrame, dictionary: DataFrame, first) -> None:
+        """Count ``archived``, all posts from the day ``first`` on, as a new version."""
+        version = len(self.versions) + 1
+        self.add(archived, dictionary, self.RECOUNT, version)
+        (self.spark.createDataFrame([(version, first)], "version INT, first DATE").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.log}/{version}"))
+        self.versions.append((version, first))
+
+    def totals(self, days: list) -> DataFrame:
+        """``day``, ``title`` and ``mentions`` of the given days."""
+        if not srv.table_exists(self.spark, self.counts):
+            return self.spark.createDataFrame([], "day DATE, title STRING, mentions BIGINT")
+        since = [(day, max((v for v, first in self.versions if first <= day), default=0)) for day in days]
+        holding = self.spark.createDataFrame(since, "day DATE, since INT")
+        return (self.spark.read.schema(self.SCHEMA).parquet(self.counts).where(F.col("day").isin(days))
+                .join(F.broadcast(holding), "day").where(F.col("version") >= F.col("since"))
+                .groupBy("day", "title").agg(F.sum("mentions").alias("mentions")))
+
+
+def replace_days(counts: MentionCounts, days: list, elements: DataFrame, table: str, staging: str) -> None:
+    """Replace the serving rows of ``days`` by their counts so far (totals, never increments)."""
+    if not days:
         return
-    posts = (spark.read.parquet(archive).where(F.col("day").isin(wanted))
-             .select("created_at", "text"))
-    counts = men.daily_mentions(men.tag_mentions(posts, dictionary))
     metrics = cat.catalog_daily_metrics(elements, with_order=True)
-    rows = srv.to_serving(counts.join(metrics, ["title", "day"]))
-    replace = spark.createDataFrame([(d.year, d.month, d.day) for d in wanted],
-                                    "year INT, month INT, day INT")
-    srv.upsert(spark, rows, table, staging, replace_days=replace)
+    rows = srv.to_serving(counts.totals(days).join(metrics, ["title", "day"]))
+    replaced = counts.spark.createDataFrame([(d.year, d.month, d.day) for d in days], "year INT, month INT, day INT")
+    srv.upsert(counts.spark, rows, table, staging, replace_days=replaced)
 
 
-def catch_up_catalog(spark: SparkSession, elements: DataFrame, dictionary: DataFrame,
-                     archive: str, table: str, work: str) -> None:
-    """Recompute days touched by snapshots that landed since the last run.
+def _days_of(posts: DataFrame) -> list:
+    """The days of posts; the calendar bounds them."""
+    return sorted(r["day"] for r in posts.where(F.col("day").isNotNull()).select("day").distinct().collect())
 
-    The snapshot ids already used are kept under ``work``; the earliest day
-    of any new accepted snapshot - a back-dated one included - and every
-    later day with landed posts are recomputed and replaced.
+
+def catch_up_catalog(counts: MentionCounts, elements: DataFrame, dictionary: DataFrame, archive: str,
+                     table: str, work: str) -> None:
+    """Count days anew that are touched by snapshots that landed since the last run.
+
+    The snapshot ids already used are kept under ``work``; from the earliest
+    day of any new accepted snapshot on - a back-dated one included - every
+    day with landed posts is counted again and replaced.
     """
+    spark = counts.spark
     seen_path = f"{work}/catalog_seen"
     current = elements.select("snapshot_id", "snapshot_day").distinct()
     if srv.table_exists(spark, seen_path):
         seen = spark.read.schema("snapshot_id BIGINT").parquet(f"{seen_path}/*")
-        new = current.join(seen, "snapshot_id", "left_anti")
-        first = new.agg(F.min("snapshot_day")).first()[0]
+        first = current.join(seen, "snapshot_id", "left_anti").agg(F.min("snapshot_day")).first()[0]
         if first is not None and srv.table_exists(spark, archive):
-            days = (spark.read.parquet(archive).select("day")
-                    .where(F.col("day") >= F.lit(first)).distinct())
-            recompute_days(spark, archive, days, elements, dictionary, table,
-                           f"{work}/staging/catalog-{uuid.uuid4().hex}")
+            archived = (spark.read.schema("created_at STRING, text STRING, day DATE, batch_id BIGINT").parquet(archive)
+                        .where(F.col("day") >= F.lit(first)))
+            counts.recount(archived.select("created_at", "text"), dictionary, first)
+            replace_days(counts, _days_of(archived), elements, table, f"{work}/staging/catalog-{uuid.uuid4().hex}")
     # Append-only record of the snapshots used: one folder per run.
     current.select("snapshot_id").write.parquet(f"{seen_path}/run-{uuid.uuid4().hex}")
 
@@ -319,15 +356,23 @@ def refresh_daily(posts: DataFrame, lines: DataFrame, table: str, archive: str,
 
     ``lines`` (catalog snapshot lines) are read whole; the dictionary and
     daily catalog readings derive from them once per run.  Snapshots new
-    since the previous run first trigger recomputation from their day on.
+    since the previous run first trigger recomputation from their day on,
+    which is what the landed posts in ``archive`` are kept for.
     """
     spark = posts.sparkSession
     elements = snap.stamp_snapshots(lines.select("snapshot_id", "feed", "value"))
     elements = elements.checkpoint()
     dictionary = men.title_dictionary(elements).checkpoint()
-    catch_up_catalog(spark, elements, dictionary, archive, table, work)
-    return (posts.writeStream
-            .foreachBatch(lambda df, bid: _refresh_batch(df, bid, archive, elements,
-                                                         dictionary, table, work))
-            .option("checkpointLocation", checkpoint)
+    counts = MentionCounts(spark, f"{work}/mentions")
+    catch_up_catalog(counts, elements, dictionary, archive, table, work)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        dated = men.with_post_day(batch.select("created_at", "text"))
+        (dated.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(archive))
+        counts.add(batch.select("created_at", "text"), dictionary, batch_id)
+        replace_days(counts, _days_of(dated), elements, table, f"{work}/staging/batch_id={batch_id}")
+
+    return (posts.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -8,7 +8,7 @@ import pytest
 from compare import assert_matches
 
 from reelpulse.plans import (flagship, flagship_sql, mention_reports, message_jobs, messages_sql,
-                             post_reports, reports_sql)
+                             post_reports, reports_sql, serving_jobs, serving_sql)
 
 CHECKS = {
     "daily_mentions": (mention_reports.daily_mentions, flagship_sql.DAILY_MENTIONS_SQL),
@@ -63,6 +63,10 @@ CHECKS = {
     "reply_thread_roots": (post_reports.reply_thread_roots, messages_sql.REPLY_THREAD_ROOTS_SQL),
     "mention_lag_correlation": (mention_reports.mention_lag_correlation,
                                 reports_sql.MENTION_LAG_CORRELATION_SQL),
+    "contested_mentions": (mention_reports.contested_mentions, serving_sql.CONTESTED_MENTIONS_SQL),
+    "reconcile_title_days": (serving_jobs.reconcile_title_days, serving_sql.RECONCILE_TITLE_DAYS_SQL),
+    "chart_stored_series": (serving_jobs.chart_stored_series, serving_sql.CHART_STORED_SERIES_SQL),
+    "curate_status_archive": (message_jobs.curate_status_archive, serving_sql.CURATE_STATUS_ARCHIVE_SQL),
 }
 
 
