@@ -33,9 +33,9 @@ def byte_length(text: Column) -> Column:
 BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialised table of short rows for broadcast if it is small enough."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a materialised table of short rows for broadcast if it has at most ``rows``."""
+    return F.broadcast(table) if table.count() <= rows else table
 
 
 #: For each open ``removed_after`` block, the folders that ``stored`` wrote in it.

@@ -3,11 +3,14 @@
 A seed is a window of words of which a mask picks some; the others may differ.
 Equal seeds of a benchmark item and a document align the two, and the
 alignment is then compared word by word: the document leaks the item if some
-stretch of it agrees in four words of five.
+stretch of it agrees in four words of five.  Items too short for a seed leak
+where a document has all their words in a row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ SPAN = len(MASKS[0])
 STRETCH = 13
 #: Share of the stretch that has to agree.
 AGREEMENT = 0.8
+#: An item of fewer words is an everyday phrase, and leaks only as the whole text of a document.
+PHRASE = 5
+#: Seeds of items that are sent to every task (about 12,000 items), so that those of the documents stay where they are.
+SENT_SEEDS = 2_000_000
 
 _SPACE = " \t\n\x0b\f\r"
 
@@ -45,19 +52,39 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
                                           ).alias("mask", "seed")))
 
 
+def _runs(texts: DataFrame, length: int) -> DataFrame:
+    """Hashes of all runs of ``length`` words, or of whole texts if that is a phrase."""
+    n = F.size("words")
+    starts = F.sequence(F.lit(1), n - length + 1)
+    hashes = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, length))))
+    return (texts.filter(n >= length if length >= PHRASE else n == length)
+            .select("doc_id", F.lit(length).alias("length"), F.explode(hashes).alias("run")))
+
+
+def _short_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of ``doc_id`` and ``item_id`` for items of fewer words than a seed spans."""
+    short = (items.filter((F.size("words") < SPAN) & (F.element_at("words", 1) != F.xxhash64(F.lit(""))))
+             .select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("run")).checkpoint())
+    # At most SPAN - 1 lengths; windows are made of no others.
+    lengths = [r["length"] for r in short.select("length").distinct().collect()]
+    runs = [_runs(texts, length) for length in lengths]
+    found = reduce(DataFrame.union, runs, texts.select("doc_id", F.lit(0).alias("length"), F.lit(0).cast("long").alias("run")).limit(0))
+    return (found.join(broadcast_if_small(short, SENT_SEEDS), ["length", "run"])
+            .select("doc_id", "item_id", F.col("length").alias("item_words"), F.col("length").alias("matched")))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     Returns ``doc_id``, ``item_id``, ``item_words`` and ``matched``, the words
-    that agree where the two align best.  Items of fewer words than a seed
-    spans are too short to tell a leak and match nothing, as do null and empty
-    texts.  Rows that repeat an id give one pair, as if either had the other's
+    that agree where the two align best.  Null and empty texts match nothing;
+    texts of any length are compared whole.  Rows that repeat an id give one pair, as if either had the other's
     text too.  Other columns are ignored; an empty table gives no pairs.
     """
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("words"))
     texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
     item_seeds = _seeds(items, "item_id").withColumnRenamed("place", "item_place").checkpoint()
-    hits = (_seeds(texts, "doc_id").join(broadcast_if_small(item_seeds), ["mask", "seed"])
+    hits = (_seeds(texts, "doc_id").join(broadcast_if_small(item_seeds, SENT_SEEDS), ["mask", "seed"])
             .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .distinct().checkpoint())
 
@@ -73,6 +100,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (aligned.filter(found)
             .select("doc_id", "item_id", length.alias("item_words"),
                     F.size(F.filter("agrees", lambda x: x)).alias("matched"))
+            .union(_short_leaks(texts, items))
             .groupBy("doc_id", "item_id").agg(F.max("item_words").alias("item_words"), F.max("matched").alias("matched")))
 
 

@@ -36,7 +36,12 @@ BUCKETS = 4096
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions and Roman numerals are none."""
+    return any(sign[0].isalpha() for sign in _SIGN.finditer(text))
 
 
 def _symbols() -> np.ndarray:
@@ -88,7 +93,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence, between 0 and 1."""
-        if not self.families or text is None or not _LETTER.search(text):
+        if not self.families or text is None or not has_letter(text):
             return UNDETERMINED, 0.0
         margins = self.weights[:, :-1] @ features(text) + self.weights[:, -1]
         names = list(self.families)
@@ -140,7 +145,7 @@ def learn(docs: DataFrame, learnable: Column) -> Model:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [(lang, features(text).tobytes()) for lang, text in
-                    zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()) if _LETTER.search(text)]
+                    zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()) if has_letter(text)]
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], pa.string()),
                                               pa.array([k[1] for k in kept], pa.binary())], names=["lang", "x"])
 

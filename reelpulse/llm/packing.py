@@ -4,10 +4,10 @@ Each group of equal texts is a vector of three shares: of all bytes, of all
 tokens and of all rows.  Vectors are placed largest first, each in the shard
 where its dot product with the room that is left is highest.
 
-The driver places a bounded number of vectors, whatever the size of the
-corpus: groups with a noticeable share of a total are placed one by one, all
-others travel in ``BUNDLES`` bundles that are chosen by the text's digest.
-Only a group that alone would overfill a shard is split.
+Groups with a noticeable share of a total are placed first.  All others are
+dealt to cells of at most a few thousand groups by their digest, and each cell
+fills its even share of the room that is left, on its own.  Only a group that
+alone would overfill a shard is split.
 """
 
 from __future__ import annotations
@@ -15,16 +15,18 @@ from __future__ import annotations
 from math import ceil
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from reelpulse.llm.common import byte_length, documents, word_count
+from reelpulse.session import ship_package
 
-#: Bundles of small groups. A group is placed on its own above this share of a total,
-#: so there are at most three times as many of those.
-BUNDLES = 4096
+#: A group with more than one part in so many of a total is placed first, so there are at most three times as many.
+NOTICEABLE = 4096
+#: Groups of a cell, on average.
+CELL_GROUPS = 10_000
 #: Pieces per shard's worth of rows that an oversized group is dealt to.
 PIECES = 16
 #: Rows that are numbered in one task.
@@ -33,9 +35,8 @@ NUMBERED_ROWS = 50_000
 DIMENSIONS = ("size", "tokens", "n")
 
 
-def place(vectors: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each vector of shares (rows sum to 1 over all vectors)."""
-    left = np.full((shards, vectors.shape[1]), 1.0 / shards)
+def place(vectors: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Shard of each vector; ``left`` is the room of each shard, and is taken up."""
     chosen = np.zeros(len(vectors), dtype=np.int64)
     for i in np.lexsort((np.arange(len(vectors)), -vectors.max(axis=1, initial=0))):
         chosen[i] = int(np.argmax(left @ vectors[i]))
@@ -60,28 +61,43 @@ def pack(docs: DataFrame, shards: int) -> DataFrame:
         F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("digest"),
         F.xxhash64("doc_id", F.lit(1)).alias("deal")).checkpoint()
 
-    groups = rows.groupBy("digest").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
-                                        F.count("*").alias("n"))
-    total = groups.agg(*(F.sum(c).alias(c) for c in DIMENSIONS)).first()
-    totals = [max(total[c] or 0, 1) for c in DIMENSIONS]
-    share = F.greatest(*(F.col(c) / F.lit(t) for c, t in zip(DIMENSIONS, totals)))
-    large = groups.filter(share > 1 / BUNDLES).withColumn("share", share).collect()
-    pieces = {bytes(g.digest): ceil(g.share * shards * PIECES) if g.share > 1 / shards else 1 for g in large}
-
-    named = spark.createDataFrame([(k, n) for k, n in pieces.items()], "digest binary, pieces int")
-    unit = F.when(F.col("pieces").isNull(), F.struct(F.lit(None).cast("binary").alias("own"),
-                                                     F.pmod(F.xxhash64("digest"), F.lit(BUNDLES)).alias("part"))
-                  ).otherwise(F.struct(F.col("digest").alias("own"), F.pmod("deal", "pieces").alias("part")))
-    rows = rows.join(F.broadcast(named), "digest", "left").withColumn("unit", unit)
-    units = (rows.groupBy("unit").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
-                                      F.count("*").alias("n")).orderBy("unit").collect())
-    vectors = np.array([[u[c] for c in DIMENSIONS] for u in units], dtype=float).reshape(-1, len(DIMENSIONS))
-    chosen = place(vectors / totals, shards)
-    placed = spark.createDataFrame(
-        [((u.unit.own, u.unit.part), int(s)) for u, s in zip(units, chosen)],
-        T.StructType([T.StructField("unit", rows.schema["unit"].dataType), T.StructField("shard", T.IntegerType())]))
-    rows = rows.join(F.broadcast(placed.select(F.col("unit.own").alias("own"), F.col("unit.part").alias("part"), "shard")),
-                     F.col("unit.own").eqNullSafe(F.col("own")) & (F.col("unit.part") == F.col("part")))
+    groups = (rows.groupBy("digest").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
+                                         F.count("*").alias("n")).checkpoint())
+    total = groups.agg(*(F.sum(c).alias(c) for c in DIMENSIONS), F.count("*").alias("groups")).first()
+    totals = np.array([max(total[c] or 0, 1) for c in DIMENSIONS], dtype=float)
+    share = F.greatest(*(F.col(c) / F.lit(t) for c, t in zip(DIMENSIONS, totals.tolist())))
+    noticeable = groups.filter(share > 1 / NOTICEABLE)
+    pieces = F.when(share > 1 / shards, F.ceil(share * shards * PIECES)).otherwise(1).cast("int")
+    first = noticeable.withColumn("pieces", pieces).orderBy("digest").collect()
+    units = [(bytes(g.digest), g.pieces, part, np.array([g[c] for c in DIMENSIONS]) / totals / g.pieces)
+             for g in first for part in range(g.pieces)]
+    left = np.full((shards, len(DIMENSIONS)), 1.0 / shards)
+    chosen = place(np.array([u[3] for u in units]).reshape(-1, len(DIMENSIONS)), left)
+    large = spark.createDataFrame([(d, k, part, int(s)) for (d, k, part, _), s in zip(units, chosen)],
+                                  "digest binary, pieces int, part int, shard int")
+
+    cells = ceil((total["groups"] or 0) / CELL_GROUPS) or 1
+    names = list(DIMENSIONS)
+
+    def fill(cell: pd.DataFrame) -> pd.DataFrame:
+        room = np.maximum(left, 0)
+        vectors = cell[names].to_numpy(dtype=float) / totals
+        # The cell's share of the room, by what it holds itself.
+        room = room * vectors.sum(axis=0) / np.maximum(room.sum(axis=0), 1e-300)
+        order = np.argsort(cell["digest"].to_numpy())
+        shard = np.empty(len(cell), dtype=np.int32)
+        shard[order] = place(vectors[order], room)
+        return pd.DataFrame({"digest": cell["digest"], "shard": shard})
+
+    ship_package(spark)
+    small = (groups.filter(share <= 1 / NOTICEABLE).groupBy(F.pmod(F.xxhash64("digest"), F.lit(cells)))
+             .applyInPandas(fill, "digest binary, shard int"))
+    counts = large.select("digest", "pieces").distinct()
+    marked = rows.join(F.broadcast(counts), "digest", "left")
+    columns = ["doc_id", "size", "tokens", "text_crc32", "shard", "deal"]
+    rows = (marked.filter("pieces is null").join(small, "digest").select(columns)
+            .union(marked.filter("pieces is not null").withColumn("part", F.pmod("deal", "pieces").cast("int"))
+                   .join(F.broadcast(large.drop("pieces")), ["digest", "part"]).select(columns)))
     return numbered(rows.select("doc_id", "size", "tokens", "text_crc32", "shard", "deal"),
                     ceil((total["n"] or 0) / NUMBERED_ROWS))
 

@@ -53,6 +53,20 @@ def test_packing_keeps_copies_together_and_numbers_without_gaps(spark, odd_docs,
     assert packing.pack(no_docs, 3).count() == 0
 
 
+def test_shards_are_equal_in_bytes_tokens_and_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CELL_GROUPS", 400)
+    # Short rows with many words, long rows with one, and a few large groups of copies.
+    text = (F.when(F.col("id") % 3 == 0, F.repeat(F.concat("id", F.lit(" ")), (F.col("id") % 40).cast("int")))
+            .when(F.col("id") % 3 == 1, F.repeat(F.col("id").cast("string"), (F.col("id") % 70).cast("int")))
+            .otherwise(F.concat(F.lit("copy "), F.col("id") % 5000 % 900)))
+    rows = packing.pack(spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text")), 8)
+    sums = rows.groupBy("shard").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("n")).collect()
+    assert len(sums) == 8
+    for figure in ("size", "tokens", "n"):
+        values = [r[figure] for r in sums]
+        assert max(values) < 1.03 * min(values), figure
+
+
 def test_a_group_that_outweighs_a_shard_is_split(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2500, "same text here").otherwise(
         F.concat(F.lit("other text "), "id")).alias("text"))
@@ -175,6 +189,13 @@ def test_leaks_survive_substitutions(spark, odd_docs, no_docs, prose):
     assert decontamination.leaks(no_docs, items).count() == 0
 
 
+def test_short_items_leak_word_for_word(spark, prose):
+    items = spark.createDataFrame([(1, "What is the Capital of Peru?"), (2, "who wrote it"), (3, ""), (4, None)], "item_id int, text string")
+    texts = [prose[0] + " what is the\ncapital of peru? " + prose[1], "what is the capital of chile?", "Who wrote it", "so who wrote it", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {tuple(r) for r in decontamination.leaks(docs, items).collect()} == {(0, 1, 6, 6), (2, 2, 3, 3)}
+
+
 def test_any_two_words_of_a_short_item_may_differ(spark, prose):
     item = prose[4].split()[:13]
     changed = [" ".join("CHANGED" if i in pair else w for i, w in enumerate(item)) for pair in combinations(range(13), 2)]
@@ -232,6 +253,11 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert language_id.languages(no_docs, language_id.learn(no_docs, F.lit(True))).count() == 0
 
 
+def test_fractions_and_numerals_are_no_letters():
+    assert not any(map(language_id.has_letter, ["", "½", "² ³", "Ⅷ", "12_3 !"]))
+    assert all(map(language_id.has_letter, ["½a", "ß", "語", "ª"]))
+
+
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, prose):
     rng = np.random.default_rng(2)
     vocabulary = [f"{a}{b}" for a in ("lor", "mip", "dan", "ket", "sul") for b in ("ema", "ito", "uva", "ors", "eni", "abc")]
