@@ -59,14 +59,14 @@ class Pieces(dict):
                 start = end
 
 
-def slices(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Consecutive lists of texts of about SLICE_CHARS characters, or one longer text."""
+def slices(texts: Iterable[str], size: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """Consecutive lists of texts of about ``size`` characters, or one longer text."""
     held: list[str] = []
     chars = 0
     for text in texts:
         held.append(text)
         chars += len(text)
-        if chars >= SLICE_CHARS:
+        if chars >= size:
             yield held
             held, chars = [], 0
     if held:

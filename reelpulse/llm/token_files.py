@@ -22,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ from reelpulse.session import run_folder, ship_package
 
 #: Tokens after which a block ends; a longer document has a block of its own.
 BLOCK_TOKENS = 250_000
-#: Characters that str.split takes for white space and the tokenizer does not.
-_NOT_SPACE = "\x1c\x1d\x1e\x1f"
+
+#: Characters of text that are split into words at a time.
+SLICE_CHARS = 6_000_000
 
 #: For each control byte, the bytes that its four values take.
 LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3) + 1
@@ -82,20 +84,29 @@ class Words(Pieces):
         self.parts_of = regex.compile(f"{pattern}|\\n") if pattern else None
         self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def learn(self, pieces: set[str], prefix: str = "") -> None:
-        new = pieces.difference(self)
+    def coded(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
+        found = list(map(self.get, words))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        new = [words[i] for i in gaps]
         if len(self) + len(new) > REMEMBERED // 2:
             self.older = dict(self)
             self.clear()
-            new = pieces
-        self.update((word, self.older[word]) for word in new if word in self.older)
-        new = new.difference(self)
-        plain = [w for w in new if _PLAIN(w) and not self.apart.search(w)] if self.parts_of and not prefix else []
+        ids = {word: self.older[word] for word in new if word in self.older}
+        ids |= self._encoded([word for word in new if word not in ids] if ids else new)
+        self.update(ids)
+        for i, word in zip(gaps, new):
+            found[i] = ids[word]
+        return found
+
+    def _encoded(self, new: list[str]) -> dict[str, bytes]:
+        plain = [w for w in new if _PLAIN(w) and not self.apart.search(w)] if self.parts_of else []
         found = self.parts_of.findall("\n".join([*plain, ""]).lower()) if plain else []
         self._merge({*found})
-        self.update(zip(plain, b"".join(map(self.parts.__getitem__, found)).split(_NO_ID)))
-        if len(plain) < len(new):
-            super().learn(new.difference(plain), prefix)
+        ids = dict(zip(plain, b"".join(map(self.parts.__getitem__, found)).split(_NO_ID)))
+        others = set(new).difference(plain) if len(plain) < len(new) else set()
+        self.learn(others)
+        return ids | {word: self[word] for word in others}
 
     def _merge(self, parts: set[str]) -> None:
         new = parts.difference(self.parts)
@@ -137,11 +148,17 @@ def _pieces(path: str) -> Words:
 def encode(texts: list[str], path: str) -> Iterator[bytes]:
     """Ids of each text as little-endian 32-bit integers, for a tokenizer that drops white space."""
     pieces = _pieces(path)
-    for held in slices(texts):
-        cuts = [t.split(" ") if any(c in t for c in _NOT_SPACE) else t.split() for t in held]
-        pieces.learn(set().union(*cuts))
-        for cut in cuts:
-            yield b"".join(map(pieces.__getitem__, cut))
+    for held in slices(texts, SLICE_CHARS):
+        cut = pc.ascii_split_whitespace(pa.array(held, pa.large_string()))
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(pieces.coded(distinct), pa.large_binary()).take(words.indices)
+        # The ids of a text's words lie side by side, in order.
+        _, places, data = ids.buffers()
+        ends = np.frombuffer(places, dtype=np.int64)[cut.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(held) + 1)
+        data = memoryview(data or b"")
+        for start, end in zip(ends, ends[1:]):
+            yield bytes(data[start:end])
 
 
 def _draft(docs: DataFrame, path: str, end_id: int, width: str) -> DataFrame:

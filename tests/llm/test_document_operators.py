@@ -105,6 +105,20 @@ def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
     assert token_files.encoded(no_docs, WORDS).count() == 0
 
 
+@pytest.mark.parametrize("remembered", [600_000, 12])
+def test_words_are_encoded_as_in_their_texts(monkeypatch, remembered):
+    monkeypatch.setattr(token_files, "REMEMBERED", remembered)
+    monkeypatch.setattr("reelpulse.llm.pieces.REMEMBERED", remembered)
+    monkeypatch.setattr(token_files, "SLICE_CHARS", 60)
+    token_files._pieces.cache_clear()
+    texts = ["", " \n", "Don't I'll WE'RE 'tis 's x'd", "A_b-c--d 12ab3", "a <|endoftext|>b", "été Çà-va! ²³ ½ª ß ŉŁ İ ĳ", "e\u0301 \x02 a\x1cb",
+             "ab\u00a0cd\u2028ef", "x" * 5000, "語 語語 слово", *(f"well-known{i}! once#{i % 3}" for i in range(40)), "Don't I'll"]
+    tokenizer = Tokenizer.from_file(WORDS)
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(token_files.encode(texts, WORDS)) == want
+    token_files._pieces.cache_clear()
+
+
 def test_ranks_of_every_length_are_packed():
     ranks = np.array([0, 255, 256, 65535, 65536, 2 ** 24, 2 ** 32 - 1], dtype="<u4")
     for n in range(len(ranks) + 1):
