@@ -15,12 +15,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from reelpulse.plans import (film_links, flagship, mention_reports, message_jobs, page_jobs, post_reports,
-                             serving_jobs, stream_jobs)
+from reelpulse.plans import (audience_reports, film_history, film_links, flagship, mention_reports, message_jobs,
+                             page_jobs, post_reports, serving_jobs, stream_jobs)
 from reelpulse.session import build_session
 
 MODULES = [flagship, mention_reports, post_reports, message_jobs, page_jobs, stream_jobs,
-           serving_jobs, film_links]
+           serving_jobs, film_links, film_history, audience_reports]
 
 
 def jobs() -> dict:

@@ -235,14 +235,15 @@ def weekly_parts(root: Element) -> dict:
             if label:
                 year = label
     rows = []
-    for table_no, table in enumerate(root.find_all("table", "chart-wide")):
+    charts = root.find_all("table", "chart-wide")
+    for table_no, table in enumerate(charts):
         year = year_of_table.get(id(table))
         for row_no, row in enumerate(table.find_all("tr")):
             if row_no == 0:
                 continue
             rows.append({"table_no": table_no, "year": year,
                          "cells": [c.text() for c in _cells(row)]})
-    return {"weeks": rows}
+    return {"has_chart": bool(charts), "weeks": rows}
 
 
 def listing_parts(root: Element) -> dict:
@@ -269,6 +270,7 @@ PAGE_PARTS = T.StructType([
     T.StructField("players", T.ArrayType(T.StructType([
         T.StructField("role", T.StringType()),
         T.StructField("names", T.ArrayType(T.StringType()))]))),
+    T.StructField("has_chart", T.BooleanType()),
     T.StructField("weeks", T.ArrayType(T.StructType([
         T.StructField("table_no", T.IntegerType()),
         T.StructField("year", T.StringType()),

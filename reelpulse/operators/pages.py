@@ -1,9 +1,10 @@
 """Box-office page jobs: page selection, structure extraction and typing.
 
 Pages are selected by URL and status with plain predicates (pushed to the
-scan), reduced to the latest fetch per URL with an aggregate, and only then
-handed to the one Python step that reads their structure.  Everything that
-turns raw cell text into typed values is native Spark.
+scan) and read by one Python step in the same stage, so HTML never crosses a
+shuffle.  The latest fetch per URL is then chosen among the small rows that
+are left.  Everything that turns raw cell text into typed values is native
+Spark.
 """
 
 from __future__ import annotations
@@ -49,24 +50,19 @@ def ok_pages(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def latest_per_url(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each URL (ties by the larger page id).
-
-    The choice is made on ids alone; page bodies are then kept with a semi
-    join, so HTML never goes through the aggregate.
-    """
-    latest = (pages.groupBy("url")
-              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-              .select("page_id"))
-    return pages.join(latest, "page_id", "left_semi")
+    """The ``page_id`` of the latest fetch of each URL (ties by the larger id)."""
+    return (pages.groupBy("url")
+            .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+            .select("page_id"))
 
 
-def parts(pages: DataFrame, with_clean: bool = False) -> DataFrame:
+def parts(pages: DataFrame, with_clean: bool = False, with_html: bool = False) -> DataFrame:
     """Structure of each page (``page_id``, ``html``, ``kind`` columns in).
 
-    Output keeps every input column except ``html``.
+    Output keeps every input column, but ``html`` only ``with_html``.
     """
     ship_package(pages.sparkSession)
-    passed = T.StructType([f for f in pages.schema.fields if f.name != "html"])
+    passed = T.StructType([f for f in pages.schema.fields if with_html or f.name != "html"])
     return pages.mapInArrow(lambda it: parts_batches(it, "kind", with_clean, passed),
                             parts_schema(passed))
 
@@ -176,13 +172,16 @@ def weekly_rows(weekly_parts: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.col("_w").isNotNull().alias("_has_row"))
 
 
+def link_title_id(href: Column) -> Column:
+    """The title id a film link names; null when it has none or an unusual one."""
+    found = F.regexp_extract(href, r"id=(.*?)\.htm", 1)
+    return F.when(href.rlike(r"id=.*?\.htm") & found.rlike(TITLE_ID_PATTERN), found)
+
+
 def title_links(listing_parts: DataFrame) -> DataFrame:
     """Every film link of listing pages with its parsed title id and name."""
     links = listing_parts.select("page_id", F.posexplode("links").alias("link_pos", "_l"))
-    found = F.regexp_extract(F.col("_l.href"), r"id=(.*?)\.htm", 1)
-    has_end = F.col("_l.href").rlike(r"id=.*?\.htm")
-    title_id = F.when(has_end & found.rlike(TITLE_ID_PATTERN), found)
-    return links.select("page_id", F.col("link_pos").cast("int"), title_id.alias("title_id"),
+    return links.select("page_id", F.col("link_pos").cast("int"), link_title_id(F.col("_l.href")).alias("title_id"),
                         F.col("_l.text").alias("name"))
 
 
@@ -205,6 +204,24 @@ def title_index(links: DataFrame, suffix_duplicates: bool = False) -> DataFrame:
                         .otherwise(F.col("name")).alias("name"))
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Fetches from which nothing can be read: ``page_id``, ``url``, ``reason`` and ``html``.
+
+    A page whose structure cannot be parsed at all counts as one without links,
+    charts or facts, by its kind.
+    """
+    judged = parts(pages.select("page_id", "url", "http_status", "html", page_kind(F.col("url")).alias("kind")),
+                   with_html=True)
+    kind = F.col("kind")
+    linked = F.exists("links", lambda link: link_title_id(link["href"]).isNotNull())
+    reason = (F.when(~F.col("http_status").eqNullSafe(200), "http_status")
+              .when(kind.isNull(), "unknown_kind")
+              .when((kind == "listing") & ~F.coalesce(linked, F.lit(False)), "no_links")
+              .when((kind == "weekly") & ~F.coalesce("has_chart", F.lit(False)), "no_weeks")
+              .when((kind == "summary") & F.col("facts").isNull(), "no_facts"))
+    return judged.select("page_id", "url", reason.alias("reason"), "html").where(F.col("reason").isNotNull())
+
+
 def pager_count(hrefs: Column) -> Column:
     """First digits of the last href containing ``page``; 1 when none."""
     last = F.try_element_at(F.filter(hrefs, lambda h: h.contains("page")), F.lit(-1))

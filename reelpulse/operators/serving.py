@@ -87,6 +87,13 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SERVING).parquet(path).select(*SERVING_COLUMNS)
 
 
+def _of_partitions(rows: DataFrame, partitions: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined to their partition values, where null equals null."""
+    other = partitions.toDF(*(f"_of_{c}" for c in partitions.columns))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partitions.columns]
+    return rows.join(other, same, how)
+
+
 def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
                  partition_cols: list[str], staging: str, replace: DataFrame | None = None,
                  cluster=None) -> None:
@@ -111,7 +118,7 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
         touched = touched.unionByName(replace.select(*partition_cols)).distinct()
     if table_exists(spark, path):
         old = (spark.read.schema(schema).parquet(path).select(*schema.names)
-               .join(touched, partition_cols, "left_semi")
+               .transform(_of_partitions, touched, "left_semi")
                .join(new.select(*keys), keys, "left_anti"))
         if replace is not None:
             old = old.join(replace, replace.columns, "left_anti")
@@ -124,7 +131,7 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: list[str
         .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(*partition_cols).parquet(path)
     # An overwrite of partitions passes over those without new rows.
-    emptied = touched.join(staged, partition_cols, "left_anti")
+    emptied = _of_partitions(touched, staged.select(*partition_cols).distinct(), "left_anti")
     payload = [f for f in schema.fields if f.name not in partition_cols]
     nothing = spark.createDataFrame([], T.StructType(payload))
     for row in emptied.collect():

@@ -6,7 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reelpulse.operators import serving as srv
 from reelpulse.sources import landing
 from reelpulse.sources import messages as msg
 from reelpulse.sources import snapshots as snap
@@ -129,3 +131,28 @@ def curate_status_archive(spark: SparkSession, data_dir: str, table: str | None
     table = table or f"{work}/statuses"
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("post_day").parquet(table))
     return spark.read.schema(rows.schema).parquet(table).select(*STATUS_COLUMNS)
+
+
+def scrub_locations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The status table without the coordinates that location-removal notices cover.
+
+    ``table`` is a status table; where there is none yet, it is made first.
+    Only days with coordinates to erase are written anew.  ``scrubbed`` marks
+    the erased ones for good, so a rerun changes nothing.
+    """
+    work = run_folder(spark, "scrub_locations")
+    table = table or f"{work}/statuses"
+    if not srv.table_exists(spark, table):
+        curate_status_archive(spark, data_dir, table)
+    statuses = msg.current_statuses(load(spark, data_dir, "stream_messages")).select(*STATUS_COLUMNS).schema
+    schema = T.StructType([*statuses.fields, T.StructField("scrubbed", T.BooleanType())])
+    located = (spark.read.schema(schema).parquet(table).select(*schema.names)
+               .where(F.col("lon").isNotNull() | F.col("lat").isNotNull()))
+    # Statuses without coordinates, most of them, are not moved.
+    covered = (located.join(msg.scrub_notices(load(spark, data_dir, "stream_messages")), "user_id")
+               .where(F.col("id") <= F.col("up_to")))
+    erased = covered.select(*(F.lit(None).cast("double").alias(c) if c in ("lon", "lat") else
+                              F.lit(True).alias(c) if c == "scrubbed" else F.col(c) for c in schema.names))
+    srv.merge_by_key(spark, erased, table, ["id"], ["post_day"], f"{work}/staging")
+    return (spark.read.schema(schema).parquet(table)
+            .select("id", "user_id", "lon", "lat", F.coalesce("scrubbed", F.lit(False)).alias("scrubbed")))

@@ -3,8 +3,8 @@ summaries and weekly charts, the title index built from listing pages,
 request resolution and JSON exports.
 
 Each job selects its pages by URL and status first (pushed to the scan),
-keeps the latest fetch per URL where it asks for one, and parses only the
-pages it needs.
+parses them in the same stage, and keeps the latest fetch per URL where it
+asks for one.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def detail_parts(spark: SparkSession, data_dir: str, kind: str, latest: bool) ->
     pages = pg.ok_pages(_pages(spark, data_dir), kind).select("page_id", "url", "fetched_at",
                                                               "html", "kind")
     if latest:
-        pages = pg.latest_per_url(pages)
+        return pg.parts(pages).join(pg.latest_per_url(pages), "page_id", "left_semi")
     return pg.parts(pages)
 
 
@@ -111,15 +111,15 @@ def clean_page_html(spark: SparkSession, data_dir: str) -> DataFrame:
                           "clean_html")
 
 
+def indexed_summary_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structure of the latest summary page of every indexed title."""
+    urls = title_index(spark, data_dir).select(pg.summary_url(F.col("title_id")).alias("url"))
+    return detail_parts(spark, data_dir, "summary", latest=True).join(urls, "url", "left_semi")
+
+
 def box_office_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed summary per indexed title, from its latest stored summary page."""
-    index = title_index(spark, data_dir).select("title_id")
-    latest = pg.latest_per_url(pg.ok_pages(_pages(spark, data_dir), "summary")
-                               .select("page_id", "url", "fetched_at", "html", "kind"))
-    indexed = latest.join(index.select(pg.summary_url(F.col("title_id")).alias("url")), "url",
-                          "left_semi")
-    # Only indexed titles' latest summary pages are parsed, each once.
-    return pg.typed_summaries(pg.parts(indexed)).select(*pg.SUMMARY_COLUMNS)
+    return pg.typed_summaries(indexed_summary_parts(spark, data_dir)).select(*pg.SUMMARY_COLUMNS)
 
 
 def box_office_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +245,32 @@ def weekly_gross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  an.correlation("gross", "mentions").alias("r"))
 
 
-
 def film_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary and weekly pages of indexed films that were never fetched successfully."""
     return pg.page_backlog(title_index(spark, data_dir), _pages(spark, data_dir))
+
+
+def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages from which nothing can be read, with the reason.
+
+    They are kept with their HTML in a quarantine folder of the run.
+    """
+    path = f"{run_folder(spark, 'page_quarantine')}/quarantine"
+    rejected = pg.unreadable_pages(_pages(spark, data_dir))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path).select("page_id", "url", "reason")
+
+
+def people_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide gross and mentions of the films that each person is credited on, by role."""
+    # Read once, for the credits and for the summaries.
+    pages = indexed_summary_parts(spark, data_dir).checkpoint()
+    films = pg.typed_summaries(pages).select("page_id", "title_id", "worldwide",
+                                             F.regexp_replace("title", r" \(\d{4}\)$", "").alias("title"))
+    talk = fl.daily_counts(spark, data_dir).groupBy("title").agg(F.sum("mentions").alias("mentions"))
+    credited = pg.credits(pages).select("page_id", "name", "role").distinct().join(films, "page_id")
+    # Films of the same title share its mentions, which count once.
+    return (credited.groupBy("name", "role", "title").agg(F.count("*").alias("films"), F.sum("worldwide").alias("worldwide"))
+            .join(talk, "title", "left").groupBy("name", "role")
+            .agg(F.sum("films").alias("films"), F.sum("worldwide").alias("worldwide"),
+                 F.coalesce(F.sum("mentions"), F.lit(0)).cast("long").alias("mentions")))

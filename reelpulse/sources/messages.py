@@ -132,6 +132,20 @@ def current_statuses(messages: DataFrame) -> DataFrame:
             .withColumn("post_day", F.to_date("posted_at")))
 
 
+SCRUB_NOTICE = T.StructType([T.StructField("scrub_geo", T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("up_to_status_id", T.LongType())]))])
+
+
+def scrub_notices(messages: DataFrame) -> DataFrame:
+    """Per account with a location-removal notice: ``user_id`` and ``up_to``, the last status id covered."""
+    # A JSON key may be written with escapes; all other messages need no parse.
+    likely = F.col("value").contains("scrub_geo") | F.col("value").contains("\\u")
+    notice = F.col("payload.scrub_geo")
+    return (with_payload(messages.where(likely), SCRUB_NOTICE)
+            .select(notice.getField("user_id").alias("user_id"), notice.getField("up_to_status_id").alias("up_to"))
+            .dropna().groupBy("user_id").agg(F.max("up_to").alias("up_to")))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic_partition, msg_offset): replays are byte-identical copies."""
     return messages.dropDuplicates(["topic_partition", "msg_offset"])

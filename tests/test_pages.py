@@ -61,7 +61,7 @@ def pages_df(spark):
 def parts_of(spark, kind):
     pages = pg.ok_pages(pages_df(spark), kind).select("page_id", "url", "fetched_at", "html",
                                                       "kind")
-    return pg.parts(pg.latest_per_url(pages))
+    return pg.parts(pages).join(pg.latest_per_url(pages), "page_id", "left_semi")
 
 
 def test_summary_facts_and_types(spark):

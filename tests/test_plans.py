@@ -8,6 +8,7 @@ import pytest
 
 from reelpulse.operators import mentions as men
 from reelpulse.plans import flagship as fl
+from reelpulse.plans import page_jobs
 from reelpulse.sources.tables import load
 
 
@@ -42,3 +43,14 @@ def test_array_plan_stays_in_the_jvm(spark, data_dir):
     scan_side = text.split("Scan parquet")[0]
     assert "MapInArrow" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" \
         not in text, scan_side
+
+
+@pytest.mark.parametrize("job", [page_jobs.box_office_summaries, page_jobs.box_office_weekly])
+def test_no_html_crosses_a_shuffle(spark, data_dir, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        inputs = exchange_inputs(formatted_plan(job(spark, data_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert inputs and not any(re.search(r"\bhtml#", cols) for cols in inputs)
