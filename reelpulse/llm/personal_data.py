@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,8 +28,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: Cyrillic and Greek letters, and the Latin letters they look like.
-LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһАВЕКМНОРСТУХІЈЅαορνικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-                            "aeopcyxijsdhABEKMHOPCTYXIJSaopvikABEZHIKMNOPTYX")
+LOOK_ALIKES = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТУХІЈЅαορνικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
+                       "aeopcyxijsdhABEKMHOPCTYXIJSaopvikABEZHIKMNOPTYX"))
 #: Digits as words in English, German, French and Spanish, from 0 to 9.
 DIGIT_WORDS = {word: str(n) for n, words in enumerate((
     "zero null zéro cero", "one eins un uno", "two zwei deux dos", "three drei trois tres",
@@ -92,6 +93,15 @@ def find(text: str) -> Iterator[Span]:
                 yield m.start(), 3, m.end()
 
 
+class _Latin(dict):
+    """Translation table, filled as characters are met."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        self[code] = plain = LOOK_ALIKES.get(char) or _plain(char)
+        return plain
+
+
 def _plain(char: str) -> str:
     """A compatibility form or digit of another script as its single Latin character."""
     if char < "\x80":
@@ -103,33 +113,55 @@ def _plain(char: str) -> str:
     return same if len(same) == 1 and same < "\x80" else char
 
 
+_LATIN = _Latin()
+
+
 def latin(text: str) -> str:
     """``text`` with each character that stands for a Latin one replaced by it."""
-    return text if text.isascii() else "".join(map(_plain, text.translate(LOOK_ALIKES)))
+    return text if text.isascii() else text.translate(_LATIN)
 
 
-def normalise(text: str, disguises: re.Pattern[str]) -> tuple[str, list[int], list[int]]:
-    """A ``latin`` text without ``disguises``, and the source start and end of each of its characters."""
-    parts: list[str] = []
-    starts: list[int] = []
-    ends: list[int] = []
+class Normalised:
+    """A ``latin`` text without ``disguises``, whose characters know the source characters they stand for.
 
-    def put(piece: str, start: int, end: int | None = None) -> None:
-        parts.append(piece)
-        starts.extend(range(start, start + len(piece)) if end is None else [start] * len(piece))
-        ends.extend(range(start + 1, start + len(piece) + 1) if end is None else [end] * len(piece))
+    Kept as stretches, copied or rewritten, so that a long text costs little
+    more than itself.
+    """
 
-    at = 0
-    for m in disguises.finditer(text):
-        put(text[at:m.start()], at)
-        at = m.end()
-        if m.lastgroup == "digits":
-            for word in re.finditer(r"\w+", m[0]):
-                put(DIGIT_WORDS.get(word[0].lower(), "+"), m.start() + word.start(), m.start() + word.end())
-        elif m.lastgroup != "gone":
-            put("@" if m.lastgroup == "at" else ".", m.start(), m.end())
-    put(text[at:], at)
-    return "".join(parts), starts, ends
+    def __init__(self, text: str, disguises: re.Pattern[str]) -> None:
+        parts: list[str] = []
+        self.places: list[int] = []  # where each stretch starts here
+        self.sources: list[tuple[int, int | None]] = []  # and in the source; the end only of rewritten ones
+        size = 0
+
+        def put(piece: str, start: int, end: int | None = None) -> None:
+            nonlocal size
+            if piece:
+                parts.append(piece)
+                self.places.append(size)
+                self.sources.append((start, end))
+                size += len(piece)
+
+        at = 0
+        for m in disguises.finditer(text):
+            put(text[at:m.start()], at)
+            at = m.end()
+            if m.lastgroup == "digits":
+                for word in re.finditer(r"\w+", m[0]):
+                    put(DIGIT_WORDS.get(word[0].lower(), "+"), m.start() + word.start(), m.start() + word.end())
+            elif m.lastgroup != "gone":
+                put("@" if m.lastgroup == "at" else ".", m.start(), m.end())
+        put(text[at:], at)
+        self.text = "".join(parts)
+
+    def source(self, place: int) -> tuple[int, int]:
+        """Start and end in the source of the character at ``place``."""
+        i = bisect_right(self.places, place) - 1
+        start, end = self.sources[i]
+        if end is None:
+            start += place - self.places[i]
+            end = start + 1
+        return start, end
 
 
 def disguised(text: str, spans: list[Span]) -> set[Span]:
@@ -142,11 +174,11 @@ def disguised(text: str, spans: list[Span]) -> set[Span]:
     same = latin(text)
 
     def hidden(disguises: re.Pattern[str]) -> Iterator[Span]:
-        plain, starts, ends = normalise(same, disguises)
-        if plain != text:
-            for start, kind, end in find(plain):
-                begin, stop = starts[start], ends[end - 1]
-                if text[begin:stop] != plain[start:end]:
+        plain = Normalised(same, disguises)
+        if plain.text != text:
+            for start, kind, end in find(plain.text):
+                begin, stop = plain.source(start)[0], plain.source(end - 1)[1]
+                if text[begin:stop] != plain.text[start:end]:
                     yield begin, kind, stop
 
     found = set(hidden(DISGUISES))
@@ -168,7 +200,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``plain`` and ``disguised``: lists like
     ``email:10:31,ip:40:47`` in order of start and then kind, in code points,
-    the end not included.  A null or empty text has none.  Each row counts for
+    the end not included.  A null or empty text has none; a very long one is
+    read whole, in memory of a few times its size.  Each row counts for
     itself, repeated or not; other columns are ignored; an empty table gives
     an empty result.
     """

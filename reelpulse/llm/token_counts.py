@@ -57,10 +57,13 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     end = min(chunk, len(text))
     skip = 0  # tokens of the chunk that lie before its splice
     while end < len(text):
-        wider = overlap
+        # Less cannot reach a word start that the chunk knows.
+        wider = max(overlap, end - next(reversed(starts), end) + special + 1)
         while True:
             begin = max(end - wider, 0)
-            following, following_size = _starts(tokenizer, text[begin:end + chunk], begin)
+            # Reaching far back costs as much as going on as far, so a huge word is not encoded anew for every chunk.
+            ahead = end + max(chunk, wider)
+            following, following_size = _starts(tokenizer, text[begin:ahead], begin)
             first = begin + max(special, 1) if begin else 0
             shared = [p for p in following if first <= p < end and starts.get(p, -1) >= skip]
             if shared or begin == 0:
@@ -73,7 +76,7 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
         else:  # the chunk reaches back to the start of the text and replaces all before it
             counted = skip = 0
         starts, size = following, following_size
-        end = min(end + chunk, len(text))
+        end = min(ahead, len(text))
     return counted + size - skip
 
 

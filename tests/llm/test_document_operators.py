@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -293,3 +295,17 @@ def test_rare_words_of_toxic_texts_tell_something():
     docs = [{f"word{i % 50}", f"z{i % 100:02}"} if i < 2000 else {f"word{i % 50}"} for i in range(4000)]
     toxic = np.arange(4000) < 2000
     assert {f"z{i:02}" for i in range(100)} <= toxicity.telling(docs, toxic.astype(float), 200).keys()
+
+
+def test_long_texts_without_a_space():
+    tokenizer = Tokenizer.from_file(BYTES)
+    tokenizer.no_truncation()
+    word = "".join(random.Random(5).choices("abcdefghij", k=20_000))
+    for text in (word, "a b " + word + " c", word + "1" + word + " d" * 300):
+        assert token_counts.count_in_chunks(tokenizer, text, 500, 20) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+    text = "é" * 1_000_000 + " jane (at) example [dot] com " + "ж" * 1_000_000 + " one two three four five six seven"
+    tracemalloc.start()
+    found = personal_data.disguised(text, [])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [text[a:b] for a, _, b in found] == ["jane (at) example [dot] com"] and peak < 40 * len(text)
