@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from reelpulse.operators.pages import SITE
@@ -92,3 +94,17 @@ def test_requests_get_their_summary_or_chart(spark, store):
     assert rows(got) == [(1, "Ash", 5e6), (3, "Ash", 5e6), (7, "Cedar", None)]
     assert rows(page_jobs.weekly_for_requests(spark, store)) == [
         (2, "ash", 1, dt.date(2001, 3, 2), 40.0, 40.0), (2, "ash", 2, dt.date(2001, 3, 9), 25.0, 65.0)]
+
+
+def test_gross_beside_mentions_correlates(spark, data_dir):
+    weeks = defaultdict(list)
+    for r in page_jobs.gross_vs_mentions(spark, data_dir).collect():
+        if r.gross is not None:
+            weeks[r.title_id, r.title].append((float(r.gross), r.mentions))
+    rows = {(r.title_id, r.title): r for r in page_jobs.weekly_gross_correlation(spark, data_dir).collect()}
+    assert rows.keys() == weeks.keys() and any(r.r is not None for r in rows.values())
+    for key, pairs in weeks.items():
+        gross, mentions = np.array(pairs).T
+        varied = len(set(gross)) > 1 and len(set(mentions)) > 1
+        assert rows[key].weeks == len(pairs)
+        assert rows[key].r == (pytest.approx(np.corrcoef(gross, mentions)[0, 1]) if varied else None)
