@@ -6,6 +6,9 @@ retweet nobody spread theirs evenly too.  Both even parts are the same for
 everyone, so scores are in proportion to the sum of all flows that start with
 one unit per account and lose 15 percent a step.  Flows end at accounts that
 retweet nobody, so the sum is soon complete.
+
+Accounts and retweets grow with the posts, and every step joins them again.
+All joins are therefore merge joins: no table is gathered and broadcast.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def retweet_weights(tagged: DataFrame, posts: DataFrame) -> DataFrame:
                 .select("id", F.col("user_id").alias("retweeter"), "retweeted_status_id").distinct())
     authors = (posts.dropna(subset=["id", "user_id"]).groupBy(F.col("id").alias("retweeted_status_id"))
                .agg(F.min("user_id").alias("author")))
-    return (retweets.join(authors, "retweeted_status_id").where(F.col("retweeter") != F.col("author"))
+    return (retweets.join(authors.hint("merge"), "retweeted_status_id").where(F.col("retweeter") != F.col("author"))
             .select("id", "retweeter", "author").distinct()
             .groupBy("retweeter", "author").agg(F.count("*").alias("weight")))
 
@@ -47,7 +50,7 @@ def influence(weights: DataFrame) -> DataFrame:
     """
     weights = weights.checkpoint()
     totals = weights.groupBy("retweeter").agg(F.sum("weight").alias("total"))
-    shares = (weights.join(totals, "retweeter")
+    shares = (weights.join(totals.hint("merge"), "retweeter")
               .select("retweeter", "author", (PASSED_ON * F.col("weight") / F.col("total")).alias("share")).checkpoint())
     accounts = (weights.select(F.col("retweeter").alias("user_id"), F.lit(0).cast("long").alias("weight"))
                 .union(weights.select("author", "weight"))
@@ -56,9 +59,10 @@ def influence(weights: DataFrame) -> DataFrame:
                             F.lit(1.0).alias("before")).checkpoint()
     while True:
         for _ in range(STEPS):
-            arriving = (shares.join(state.where("flow > 0").select(F.col("user_id").alias("retweeter"), "flow"), "retweeter")
+            flows = state.where("flow > 0").select(F.col("user_id").alias("retweeter"), "flow")
+            arriving = (shares.join(flows.hint("merge"), "retweeter")
                         .groupBy(F.col("author").alias("user_id")).agg(F.sum(F.col("share") * F.col("flow")).alias("next")))
-            state = (state.join(arriving, "user_id", "left")
+            state = (state.join(arriving.hint("merge"), "user_id", "left")
                      .select("user_id", "retweets", (F.col("sum") + F.coalesce("next", F.lit(0.0))).alias("sum"),
                              F.coalesce("next", F.lit(0.0)).alias("flow"), F.col("flow").alias("before")))
         state = state.checkpoint()

@@ -117,6 +117,17 @@ def test_scores_equal_the_exact_solution(spark, weights):
     assert inf.influence(table.limit(0)).count() == 0
 
 
+def test_no_accounts_are_broadcast(spark):
+    tagged = spark.createDataFrame([(i, i % 5, i - 7) for i in range(7, 60)], "id long, user_id long, retweeted_status_id long")
+    posts = spark.createDataFrame([(i, i % 5) for i in range(60)], "id long, user_id long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        scores = {r.user_id: r.score for r in inf.influence(inf.retweet_weights(tagged, posts)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert scores.keys() == set(range(5)) and sum(scores.values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_accounts_of_the_stored_posts(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
