@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from reelpulse.llm.common import documents
 from reelpulse.llm.pieces import MARK, REMEMBERED, Pieces, slices
@@ -43,6 +42,10 @@ SLICE_CHARS = 6_000_000
 #: For each control byte, the bytes that its four values take.
 LENGTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3) + 1
 
+#: Which of a value's four bytes are kept, as four flags, if it takes one to four bytes; and that for each control byte.
+KEPT = np.array([0x1, 0x101, 0x10101, 0x1010101], dtype="<u4")
+KEPT_BY_CONTROL = KEPT[LENGTHS - 1]
+
 
 def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of an array of ranks."""
@@ -50,17 +53,16 @@ def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
     padded[:len(ranks)] = extra
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4, dtype=np.uint8) <= extra[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    control = padded[0::4] | padded[1::4] << 2 | padded[2::4] << 4 | padded[3::4] << 6
+    return control.tobytes(), ranks.view(np.uint8)[KEPT[extra].view(bool)].tobytes()
 
 
 def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The array of ``count`` ranks that ``pack_ranks`` took."""
-    lengths = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), dtype=np.uint8)
-    out[np.arange(4) < lengths[:, None]] = np.frombuffer(data, dtype=np.uint8)
-    return out.reshape(-1).view("<u4")
+    kept = KEPT_BY_CONTROL[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:count]
+    out = np.zeros(4 * count, dtype=np.uint8)
+    out[kept.view(bool)] = np.frombuffer(data, dtype=np.uint8)
+    return out.view("<u4")
 
 
 class Words(Pieces):
@@ -81,8 +83,7 @@ class Words(Pieces):
         self.older: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         pattern = _lower_case_parts(json.loads(self.tokenizer.to_str()))
-        self.parts_of = regex.compile(f"{pattern}|\\n") if pattern else None
-        self.bytes_of = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.parts_of = _compiled(f"{pattern}|\\n") if pattern else None
 
     def coded(self, words: list[str]) -> list[bytes]:
         """The ids of distinct words."""
@@ -100,7 +101,9 @@ class Words(Pieces):
         return found
 
     def _encoded(self, new: list[str]) -> dict[str, bytes]:
-        plain = [w for w in new if _PLAIN(w) and not self.apart.search(w)] if self.parts_of else []
+        plain = _PLAIN("\n".join(new)) if self.parts_of else []
+        if self.apart.search("\n".join(plain)):
+            plain = [word for word in plain if not self.apart.search(word)]
         found = self.parts_of.findall("\n".join([*plain, ""]).lower()) if plain else []
         self._merge({*found})
         ids = dict(zip(plain, b"".join(map(self.parts.__getitem__, found)).split(_NO_ID)))
@@ -114,16 +117,21 @@ class Words(Pieces):
             self.parts.clear()
             new = parts
         self.parts["\n"] = _NO_ID
+        parts = list(new - {"\n"})
         merge = self.tokenizer.model.tokenize
-        for part in new - {"\n"}:
-            shown = part if part.isascii() else self.bytes_of.pre_tokenize_str(part)[0][0]
-            self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in merge(shown)])
+        ids: list[int] = []
+        for shown in "\n".join(parts).encode().decode("latin-1").translate(_SHOWN).split("\n") if parts else []:
+            ids += [token.id for token in merge(shown)]
+            ids.append(0xFFFFFFFF)
+        self.parts.update(zip(parts, np.array(ids, dtype="<u4").tobytes().split(_NO_ID)))
 
 
 #: Stands between words, as no four bytes of ids below 2**24 do.
 _NO_ID = b"\xff" * 4
 #: Words of characters that normalising only lower-cases: printable ASCII and most of the Latin letters beyond it.
-_PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017e]+").fullmatch
+_PLAIN = re.compile("^[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017e]+$", re.MULTILINE).findall
+#: The letters by which byte-level tokenizers show bytes that are not printable; line ends stay, to part what is shown.
+_SHOWN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173]) if byte != 10}
 
 
 def _lower_case_parts(tokenizer: dict) -> str | None:
@@ -140,13 +148,26 @@ def _lower_case_parts(tokenizer: dict) -> str | None:
     return splits[0]["pattern"].get("Regex")
 
 
+def _compiled(pattern: str) -> re.Pattern | regex.Pattern:
+    """``pattern`` for plain characters: with their classes spelled out, ``re`` needs half the time of ``regex``."""
+    plain = "".join(map(chr, range(0x180)))
+
+    def spelled(group: re.Match) -> str:
+        return re.sub(r"\\p\{\w+\}", lambda kind: re.escape("".join(regex.findall(kind[0], plain))), group[0])
+
+    try:
+        return re.compile(re.sub(r"\[[^]\\[]*(?:\\.[^]\\[]*)*\]", spelled, pattern))
+    except re.error:
+        return regex.compile(pattern)
+
+
 @cache
 def _pieces(path: str) -> Words:
     return Words(path)
 
 
-def encode(texts: list[str], path: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit integers, for a tokenizer that drops white space."""
+def encode(texts: list[str], path: str, width: str = "<u4") -> Iterator[bytes]:
+    """Ids of each text as integers of type ``width``, for a tokenizer that drops white space."""
     pieces = _pieces(path)
     for held in slices(texts, SLICE_CHARS):
         cut = pc.ascii_split_whitespace(pa.array(held, pa.large_string()))
@@ -155,24 +176,20 @@ def encode(texts: list[str], path: str) -> Iterator[bytes]:
         ids = pa.array(pieces.coded(distinct), pa.large_binary()).take(words.indices)
         # The ids of a text's words lie side by side, in order.
         _, places, data = ids.buffers()
-        ends = np.frombuffer(places, dtype=np.int64)[cut.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(held) + 1)
-        data = memoryview(data or b"")
+        ends = (np.frombuffer(places, dtype=np.int64)[cut.offsets.to_numpy()] // 4).tolist() if len(ids) else [0] * (len(held) + 1)
+        data = np.frombuffer(data or b"", dtype="<u4", count=ends[-1]).astype(width)
         for start, end in zip(ends, ends[1:]):
-            yield bytes(data[start:end])
+            yield data[start:end].tobytes()
 
 
 def _draft(docs: DataFrame, path: str, end_id: int, width: str) -> DataFrame:
     """Token ids of each document as integers of type ``width``, in any order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        end = np.array([end_id], dtype="<u4").tobytes()
-
-        def narrow(ids: bytes) -> bytes:
-            return np.frombuffer(ids + end, dtype="<u4").astype(width).tobytes()
-
+        end = np.array([end_id], dtype=width).tobytes()
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            ids = pa.array(map(narrow, encode(texts, path)), pa.large_binary())
+            ids = pa.array((coded + end for coded in encode(texts, path, width)), pa.large_binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary())], names=["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -182,9 +199,13 @@ def _draft(docs: DataFrame, path: str, end_id: int, width: str) -> DataFrame:
 def _frequencies(draft: DataFrame, width: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype=width), minlength=len(counts))
+        for column in (batch.column("ids") for batch in batches if len(batch)):
+            # The ids of a batch lie side by side.
+            _, places, data = column.buffers()
+            start, end = np.frombuffer(places, dtype=np.int32)[[column.offset, column.offset + len(column)]]
+            ids = np.frombuffer(data, dtype=np.uint8)[start:end].view(width)
+            for at in range(0, len(ids), BLOCK_TOKENS):
+                found = np.bincount(ids[at:at + BLOCK_TOKENS], minlength=len(counts))
                 found[:len(counts)] += counts
                 counts = found
         tokens = np.flatnonzero(counts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import string
 import tracemalloc
 import zlib
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,6 +123,14 @@ def test_words_are_encoded_as_in_their_texts(monkeypatch, remembered):
     token_files._pieces.cache_clear()
 
 
+def test_parts_of_plain_words_are_found_without_regex():
+    pattern = r"'s|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\n"
+    text = "".join(f"a{chr(c)}{chr(c)}1 's\n" for c in range(33, 0x180))
+    found = token_files._compiled(pattern)
+    assert isinstance(found, re.Pattern) and found.findall(text) == regex.findall(pattern, text)
+    assert token_files._compiled(r"\p{L}+").findall(text) == regex.findall(r"\p{L}+", text)
+
+
 def test_ranks_of_every_length_are_packed():
     ranks = np.array([0, 255, 256, 65535, 65536, 2 ** 24, 2 ** 32 - 1], dtype="<u4")
     for n in range(len(ranks) + 1):
