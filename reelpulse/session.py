@@ -24,6 +24,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Bytes of a batch of rows on its way to a Python worker.  Spark's own bound is 64 MB; batches of long texts then
+#: take several times that in an executor and its workers, which keep the memory.
+BATCH_BYTES = 6_000_000
+
 
 def build_session(master: str | None = None, app_name: str = "reelpulse",
                   conf: dict | None = None) -> SparkSession:
@@ -72,7 +76,7 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in Python workers (like ``--py-files``).
+    """Make this library importable in Python workers (like ``--py-files``), and bound the batches they get.
 
     Called before every step that runs Python on executors; does nothing
     after the first call in a session.
@@ -88,4 +92,5 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(out, "reelpulse"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="reelpulse")
     spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     spark.conf.set("spark.reelpulse.shipped", "true")

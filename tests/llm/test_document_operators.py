@@ -319,3 +319,16 @@ def test_long_texts_without_a_space():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert [text[a:b] for a, _, b in found] == ["jane (at) example [dot] com"] and peak < 40 * len(text)
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    similarity_join.similar_groups(docs.limit(2)).collect()
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    found = docs.mapInArrow(run, "n bigint, size bigint").collect()
+    assert sum(r.n for r in found) == 2000
+    assert max(r.size for r in found) < 7_000_000
